@@ -19,12 +19,14 @@ def _col(c: Column | str) -> Column:
 
 
 def billable_fare(fare: Column | str = "fare_amount") -> Column:
-    """True for a finite fare above zero and below 10^16; false for null, NaN and infinities.
+    """True for a finite fare above zero and below 10^16; false for NaN and infinities.
 
-    Spark orders NaN above every number, so ``fare < 1e16`` also excludes NaN.
+    Null for a null fare, which a filter drops. Spark orders NaN above every number,
+    so ``fare < 1e16`` also excludes NaN. Kept as two plain comparisons so that the
+    Parquet scan receives them as pushed filters.
     """
     f = _col(fare)
-    return F.coalesce((f > F.lit(0.0)) & (f < F.lit(FARE_LIMIT)), F.lit(False))
+    return (f > F.lit(0.0)) & (f < F.lit(FARE_LIMIT))
 
 
 def fare_cents(fare: Column | str = "fare_amount") -> Column:

@@ -24,8 +24,12 @@ from ridelake.functions.schema import COMPLETED, MONEY
 
 
 def is_completed() -> Column:
-    """Status equal to ``completed`` exactly: case, white space and Unicode matter; null fails."""
-    return F.coalesce(F.col("status") == F.lit(COMPLETED), F.lit(False))
+    """Status equal to ``completed`` exactly: case, white space and Unicode matter.
+
+    Null for a null status, which a filter drops; a plain equality reaches the Parquet
+    scan as a pushed filter.
+    """
+    return F.col("status") == F.lit(COMPLETED)
 
 
 def filter_completed(rides: DataFrame) -> DataFrame:

@@ -82,3 +82,14 @@ def diff(spark_result, duck_result, float_digits: int = 7, show: int = 5) -> str
         f"spark {sum(a.values())} rows, duckdb {sum(b.values())} rows\n"
         f"only in spark: {only_a}\nonly in duckdb: {only_b}"
     )
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
