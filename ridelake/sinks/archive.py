@@ -35,31 +35,48 @@ def write_archive(messages: DataFrame, path: str, max_lines: int = DEFAULT_MAX_L
     )
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archive read back: one row per line with its folder's day and the line's bytes.
-
-    For an archive written by a streaming query, Spark reads through the sink's commit
-    log, so files of batches that never committed are ignored.
+def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every archived line with its file, folder day, 1-based position and exact bytes.
+
+    Files are read whole (the line cap bounds their size) and split on newline bytes
+    in their hex form, so every byte comes back as written, including invalid UTF-8
+    and a byte-order mark at the start of a file, which a line reader would drop.
+    For an archive written by a streaming query, Spark lists files through the sink's
+    commit log, so files of batches that never committed are ignored.
     """
-    return spark.read.schema(ARCHIVE_SCHEMA).text(path).select(
-        "ingest_day", F.col("value").cast("binary").alias("line")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path)
+    # Hex digits two per byte, each byte followed by a space; a newline is a "0A "
+    # token that starts right after a space, so matches stay on byte boundaries.
+    spaced = F.concat(F.lit(" "), F.regexp_replace(F.hex("content"), "(..)", "$1 "))
+    parts = F.split(spaced, "(?<= )0A ")
+    complete = F.slice(parts, 1, F.size(parts) - 1)
+    tail = F.element_at(parts, -1)
+    pieces = F.when(F.trim(tail) == F.lit(""), complete).otherwise(F.concat(complete, F.array(tail)))
+    return files.select(
+        F.col("path").alias("file"),
+        F.regexp_extract("path", "ingest_day=([^/]+)", 1).alias("ingest_day"),
+        F.posexplode(pieces).alias("pos", "hex_line"),
+    ).select(
+        "file",
+        "ingest_day",
+        (F.col("pos") + 1).alias("line_no"),
+        F.unhex(F.replace(F.col("hex_line"), F.lit(" "), F.lit(""))).alias("line"),
     )
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archive read back: one row per line with its folder's day and the line's bytes."""
+    return read_archive_lines(spark, path).select("ingest_day", "line")
+
+
 def read_archive_text(spark: SparkSession, path: str) -> DataFrame:
     """Archive lines as message values (text), for replaying the archive through the ingest."""
-    return spark.read.schema(ARCHIVE_SCHEMA).text(path)
+    return read_archive(spark, path).select(F.col("line").cast("string").alias("value"), "ingest_day")
 
 
 def archive_file_stats(spark: SparkSession, path: str, max_lines: int = DEFAULT_MAX_LINES) -> DataFrame:
     """One row describing the archive: lines, non-empty files, the largest file, cap held."""
-    per_file = (
-        spark.read.schema(ARCHIVE_SCHEMA)
-        .text(path)
-        .select(F.col("_metadata.file_path").alias("file"))
-        .groupBy("file")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
+    per_file = read_archive_lines(spark, path).groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
     return per_file.agg(
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("total_lines"),
         F.count(F.lit(1)).cast("bigint").alias("files"),
