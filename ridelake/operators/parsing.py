@@ -16,9 +16,20 @@ def parse_events(messages: DataFrame, keep: list[str] | None = None, value: str
     not parse are null; malformed messages give six nulls; resends stay repeated.
     """
     keep = keep or []
-    return messages.select(*[F.col(c) for c in keep], json_decode_typed(value).alias("_ride")).select(
-        *keep, *[F.col(f"_ride.{f}").alias(f) for f in RIDE_FIELDS]
-    )
+    staged = computed_once(messages, keep, _ride=json_decode_typed(value))
+    return staged.select(*keep, *[F.col(f"_ride.{f}").alias(f) for f in RIDE_FIELDS])
+
+
+def computed_once(df: DataFrame, keep: list[str], **named: "F.Column") -> DataFrame:
+    """``keep`` columns plus the ``named`` expressions, each evaluated exactly once per row.
+
+    Without a boundary, Catalyst inlines a parsed struct into every later reference to
+    one of its fields, so a filter and a projection over six fields would parse each
+    message a dozen times. Passing the row through ``inline(array(struct(...)))`` (a
+    ``Generate``) evaluates the parse once and hands its result on as plain columns.
+    """
+    row = F.struct(*[F.col(c) for c in keep], *[e.alias(n) for n, e in named.items()])
+    return df.select(F.inline(F.array(row)))
 
 
 def filter_positive_fare(rides: DataFrame) -> DataFrame:
