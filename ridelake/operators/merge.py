@@ -26,14 +26,26 @@ def key_violations(new_rows: DataFrame, key: list[str] | None = None) -> DataFra
     )
 
 
-def check_keys(new_rows: DataFrame, key: list[str] | None = None) -> None:
-    """Raise ``KeyViolation`` before anything is written if a new key is null or repeated.
+def check_keys(new_rows: DataFrame, key: list[str] | None = None) -> int:
+    """Count the new rows, raising ``KeyViolation`` if a key is null or repeated.
 
-    Only the first offending key comes back to the driver, never the rows.
+    One aggregation returns both figures, so nothing but two numbers reaches the
+    driver; only on a violation does a second job fetch the first offending key.
     """
-    bad = key_violations(new_rows, key).limit(1).collect()
-    if bad:
+    key = key or MART_KEY
+    any_null = None
+    for k in key:
+        c = F.col(k).isNull()
+        any_null = c if any_null is None else any_null | c
+    per_key = new_rows.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    summary = per_key.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.count(F.when(any_null | (F.col("rows") > F.lit(1)), F.lit(1))).alias("bad"),
+    ).first()
+    if summary["bad"]:
+        bad = key_violations(new_rows, key).limit(1).collect()
         raise KeyViolation(f"new rows repeat or null a key: {bad[0].asDict()}")
+    return int(summary["rows"])
 
 
 def merged_partitions(mart: DataFrame, new_rows: DataFrame, key: list[str] | None = None) -> DataFrame:

@@ -69,8 +69,7 @@ def upsert_revenue(spark: SparkSession, mart_path: str, new_rows: DataFrame, lab
     """
     ensure_mart(spark, mart_path)
     new = materialize(new_rows.select(*MART_COLUMNS))
-    check_keys(new)
-    count = new.count()
+    count = check_keys(new)
     if count == 0:
         log.warning("no rows for %s: mart left unchanged", label)
         return 0
