@@ -202,7 +202,7 @@ def late_date_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _intake(spark: SparkSession, tables_dir: str, label: str) -> IntakePaths:
     paths = IntakePaths.under(scratch_path(spark, label))
-    run_intake_batch(read_table(spark, tables_dir, "ride_payloads"), paths, BULK_BATCH_ID, cache=False)
+    run_intake_batch(read_table(spark, tables_dir, "ride_payloads"), paths, BULK_BATCH_ID)
     return paths
 
 
