@@ -125,6 +125,11 @@ def late_rides_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.late_rides_audit(_rides(spark, tables_dir))
 
 
+def ingest_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event date: arrival lag of stored rides and how many arrived after the daily run."""
+    return audits.ingest_lag_report(_rides(spark, tables_dir))
+
+
 def mart_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Driver-days where the stored mart and a fresh recomputation disagree."""
     mart = read_table(spark, tables_dir, "driver_daily_revenue")

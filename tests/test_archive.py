@@ -32,6 +32,7 @@ def test_archive_keeps_every_message_byte_for_byte(spark, data_root, folder, wor
 
 
 def test_invalid_utf8_and_line_breaks_survive(spark, work):
+    # Made-up values with deliberately corrupted bytes and line breaks.
     values = [b'{"a": "x\r\ny"}', b"\xef\xbb\xbf{}", b"\xff\xfe\n", b"", None]
     df = spark.createDataFrame(
         [(v, "2026-03-27 10:00:00") for v in values], "value binary, ts string"

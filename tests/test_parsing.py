@@ -33,6 +33,7 @@ def test_reference_case_keeps_positive_fare_only(spark):
     assert parse_and_clean(_messages(spark, values)).columns == RIDE_FIELDS
 
 
+# Made-up message values for the test, many deliberately malformed or truncated.
 PERMISSIVE = [
     ("{" + GOOD + ', "fare_amount": 2.5}', ("a", 1, 2, "completed", 2.5, "2026-03-27T10:00:00"), True),
     ('{"ride_id": "tr', (None,) * 6, False),
@@ -67,6 +68,7 @@ def test_nan_fare_passes_cleaning(spark):
 
 
 def test_binary_values_and_invalid_utf8(spark):
+    # Made-up values with deliberately invalid UTF-8 bytes.
     values = [b'{"ride_id": "\xff\xfe", "fare_amount": 1}', None, b"\xff\xfe"]
     df = _messages(spark, values, "binary")
     rows = df.select("i", decode_payload("value").alias("t"), is_valid_utf8("value").alias("ok"),

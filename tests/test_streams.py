@@ -47,7 +47,10 @@ def _write_file(folder: str, name: str, rows: list[tuple[int, bytes]]) -> None:
 
 @pytest.fixture()
 def topic(work):
-    """A folder of 120 valid messages in three files of 50, 50 and 20."""
+    """A folder of 120 made-up valid messages in three files of 50, 50 and 20.
+
+    Tests later add a negative fare and a deliberately truncated message.
+    """
     folder = f"{work}/topic"
     sizes, start = [50, 50, 20], 0
     for n, size in enumerate(sizes):
