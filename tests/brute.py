@@ -106,3 +106,59 @@ def event_date(text):
         return dt.date.fromisoformat(head)
     except ValueError:
         return None
+
+
+def _f32(x):
+    import struct
+
+    try:
+        return struct.unpack("f", struct.pack("f", x))[0]
+    except OverflowError:
+        return math.inf if x > 0 else -math.inf
+
+
+def _lenient_object(text):
+    """JSON object with NaN/Infinity literals and single quotes allowed; None if not one."""
+    import ast
+
+    try:
+        obj = json.loads(text)
+    except (ValueError, RecursionError):
+        try:
+            obj = ast.literal_eval(text)
+        except (ValueError, SyntaxError, MemoryError, RecursionError):
+            return None
+    return obj if isinstance(obj, dict) else None
+
+
+def parse_message(value):
+    """The six parsed fields of one topic message, by the stream's permissive rules."""
+    if value is None:
+        return (None,) * 6
+    text = bytes(value).decode("utf-8", errors="replace")
+    if text.startswith("﻿"):
+        return (None,) * 6
+    obj = _lenient_object(text)
+    if obj is None:
+        return (None,) * 6
+    out = []
+    for name in RIDE_FIELDS:
+        v = obj.get(name)
+        if v is None:
+            out.append(None)
+        elif name in ("ride_id", "status", "event_timestamp"):
+            if isinstance(v, str):
+                out.append(v)
+            elif isinstance(v, bool):
+                out.append("true" if v else "false")
+            elif isinstance(v, (int, float)):
+                out.append(json.dumps(v))
+            else:
+                out.append(None)
+        elif name in ("driver_id", "client_id"):
+            ok = isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31
+            out.append(v if ok else None)
+        else:
+            ok = isinstance(v, (int, float)) and not isinstance(v, bool)
+            out.append(_f32(float(v)) if ok else None)
+    return tuple(out)

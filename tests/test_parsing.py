@@ -174,3 +174,17 @@ def test_parse_plan_has_no_python_and_no_shuffle(spark, tiny):
     assert "BatchEvalPython" not in plan and "Exchange" not in plan
     assert "ReadSchema: struct<value:binary>" in plan
     assert F is not None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parse_matches_python_on_tables(spark, data_root, folder):
+    messages = spark.read.parquet(f"{data_root}/{folder}/ride_messages.parquet")
+    lines = spark.read.parquet(f"{data_root}/{folder}/raw_archive_lines.parquet").select(
+        F.col("line").cast("binary").alias("value")
+    )
+    for df in (messages.select("value"), lines):
+        for r in parse_events(df, keep=["value"]).collect():
+            want = brute.parse_message(r.value)
+            have = tuple(getattr(r, f) for f in RIDE_FIELDS)
+            for a, b in zip(have, want):
+                assert a == b or (isinstance(a, float) and math.isnan(a) and math.isnan(b)), (r.value, have, want)
