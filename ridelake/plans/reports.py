@@ -211,7 +211,7 @@ def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_events(validate_events(spark, tables_dir), keep=["payload_id"])
 
 
-# Reference SQL ----------------------------------------------------------------------
+# Equivalent SQL ---------------------------------------------------------------------
 # The same results written as DuckDB SQL over views named after the tables. They serve
 # as an independent statement of each report, checked against the Spark plans above.
 

@@ -376,7 +376,7 @@ def intake_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL ----------------------------------------------------------------------
+# Equivalent SQL ---------------------------------------------------------------------
 # DuckDB statements of what the jobs above leave behind, over views named after the tables.
 
 _MART_SQL = "SELECT driver_id, calc_date, total_rides, total_revenue FROM driver_daily_revenue"

@@ -21,7 +21,7 @@ def _messages(spark, values, kind="string"):
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)], f"i int, value {kind}")
 
 
-def test_reference_case_keeps_positive_fare_only(spark):
+def test_positive_fare_kept_negative_dropped(spark):
     values = [
         json.dumps({"ride_id": "1", "driver_id": 10, "client_id": 100, "status": "completed",
                     "fare_amount": 25.5, "event_timestamp": "2026-03-27T10:00:00"}),

@@ -1,4 +1,4 @@
-"""Each report and job against its DuckDB statement, on the sf0.01 tables and the odd ones."""
+"""Each report and job against its equivalent DuckDB statement, on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, tables, name):
+def test_query_matches_its_sql(spark, tables, name):
     folder, con = tables
     query, sql = CASES[name]
     got = spark_rows(query(spark, folder))
