@@ -106,15 +106,34 @@ def daily_driver_revenue_float32(rides: DataFrame, day: dt.date | str) -> DataFr
     )
 
 
+# Most dates a date set may hold to be applied as a literal IN list.
+DATE_LIST_LIMIT = 10_000
+
+
+def bounded_values(df: DataFrame, column: str, limit: int = DATE_LIST_LIMIT) -> list | None:
+    """The distinct non-null values of ``column`` if there are at most ``limit``, else None.
+
+    At most ``limit + 1`` values ever reach the driver, so the size is bounded before
+    anything is collected.
+    """
+    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
+    return None if len(rows) > limit else [r[0] for r in rows]
+
+
 def revenue_by_driver_day(rides: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """The daily figure for every event date at once, keyed by (driver_id, calc_date).
 
-    ``dates`` (one ``calc_date`` column) restricts the result to those dates with a
-    semi join, so only their rides are aggregated.
+    ``dates`` (one ``calc_date`` column) restricts the result to those dates. A date
+    set of bounded size becomes an ``IN`` filter, which prunes the partitions of a
+    stored fact table and needs no join; a larger one is applied with a semi join.
     """
     q = qualifying_rides(rides)
     if dates is not None:
-        q = q.join(dates.select(F.col("calc_date").alias("event_date")).distinct(), "event_date", "left_semi")
+        days = bounded_values(dates, "calc_date")
+        if days is not None:
+            q = q.where(F.col("event_date").isin(days))
+        else:
+            q = q.join(dates.select(F.col("calc_date").alias("event_date")).distinct(), "event_date", "left_semi")
     return q.groupBy("driver_id", F.col("event_date").alias("calc_date")).agg(
         narrow_count(F.count(F.lit(1))).alias("total_rides"),
         exact_revenue("fare_amount").alias("total_revenue"),

@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 
 from ridelake.functions.schema import FACT_SCHEMA, RIDE_FIELDS, STORED_RIDE_COLUMNS
 from ridelake.plans import daily
-from ridelake.plans.reports import RUN_DATE
+from ridelake.plans.reports import FRESH_REVENUE_SQL, LATE_RIDES_AUDIT_SQL, RUN_DATE
 from ridelake.sinks import archive as archive_sink
-from ridelake.sinks.fact_table import read_rejects, write_ride_batch
+from ridelake.sinks.fact_table import read_rejects, rejects_schema, write_ride_batch
 from ridelake.sinks.layout import compact_partitions, layout_order_stats, write_time_ordered
 from ridelake.sinks.mart import load_mart
 from ridelake.sinks.mart import upsert_revenue as upsert_into_mart
@@ -68,8 +68,6 @@ def _fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _rejects(spark: SparkSession, path: str, extra: list[str]) -> DataFrame:
-    from ridelake.sinks.fact_table import rejects_schema
-
     return _read_or_empty(spark, path, rejects_schema(extra), lambda s, p: read_rejects(s, p, extra))
 
 
@@ -395,14 +393,10 @@ def _upserted_sql(new_rows_sql: str) -> str:
 
 
 def _fresh_sql(where: str) -> str:
-    from ridelake.plans.reports import FRESH_REVENUE_SQL
-
     return f"SELECT driver_id, calc_date, total_rides, total_revenue FROM ({FRESH_REVENUE_SQL}) WHERE {where}"
 
 
 def _late_dates_sql() -> str:
-    from ridelake.plans.reports import LATE_RIDES_AUDIT_SQL
-
     return (
         f"SELECT event_date FROM ({LATE_RIDES_AUDIT_SQL}) "
         "WHERE event_date BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'"

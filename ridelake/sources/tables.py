@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.functions.schema import MART_SCHEMA
+from ridelake.functions.schema import FACT_COLUMNS, FACT_SCHEMA, MART_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -33,6 +33,4 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     """A fact table stored partitioned by ``event_date`` and ``batch_id``."""
-    from ridelake.functions.schema import FACT_COLUMNS, FACT_SCHEMA
-
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
