@@ -330,21 +330,31 @@ def archive_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two queries on one topic at once, each with its own checkpoint: archive and ingest.
 
-    Returns one row: archive lines, fact rows and rejects, from a single aggregation.
+    Both run side by side; then each is restarted alone with no new input, which must
+    change nothing. Returns one row: archive lines, fact rows and rejects, from a
+    single aggregation.
     """
     work = scratch_path(spark, "stream_fanout")
-    archive_q = start_archive(
-        _message_stream(spark, tables_dir), f"{work}/archive", f"{work}/archive_checkpoint", trigger=AVAILABLE_NOW
-    )
-    ingest_q = start_ingest(
-        _message_stream(spark, tables_dir),
-        f"{work}/fact",
-        f"{work}/rejects",
-        f"{work}/ingest_checkpoint",
-        trigger=AVAILABLE_NOW,
-    )
-    run_to_completion(archive_q)
-    run_to_completion(ingest_q)
+
+    def archive():
+        return start_archive(
+            _message_stream(spark, tables_dir), f"{work}/archive", f"{work}/archive_checkpoint", trigger=AVAILABLE_NOW
+        )
+
+    def ingest():
+        return start_ingest(
+            _message_stream(spark, tables_dir),
+            f"{work}/fact",
+            f"{work}/rejects",
+            f"{work}/ingest_checkpoint",
+            trigger=AVAILABLE_NOW,
+        )
+
+    both = [archive(), ingest()]
+    for query in both:
+        run_to_completion(query)
+    run_to_completion(archive())
+    run_to_completion(ingest())
     tagged = (
         archive_sink.read_archive(spark, f"{work}/archive").select(F.lit("archive_lines").alias("kind"))
         .unionByName(_fact(spark, f"{work}/fact").select(F.lit("fact_rows").alias("kind")))
