@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators.parsing import parse_and_clean
+from ridelake.sinks.archive import read_archive_text
 from ridelake.sinks.fact_table import bind_checkpoint, write_ride_batch
 from ridelake.streaming import apply_trigger
 
@@ -72,3 +73,12 @@ def ingest_batch(messages: DataFrame, fact_path: str, rejects_path: str, batch_i
     """
     keep = [c for c in TRACE_COLUMNS if c in messages.columns]
     write_ride_batch(parse_and_clean(messages, keep=keep), batch_id, fact_path, rejects_path, cache=False)
+
+
+def replay_archive(spark, archive_path: str, fact_path: str, rejects_path: str, batch_id: int = 0) -> None:
+    """Rebuild fact rows from the raw JSON Lines archive, with the ingest's own rules.
+
+    Each archived line is taken as one message value. For recovery or reprocessing:
+    replaying under the same ``batch_id`` again replaces the earlier replay.
+    """
+    ingest_batch(read_archive_text(spark, archive_path).select("value"), fact_path, rejects_path, batch_id)

@@ -59,3 +59,21 @@ def test_schemaless_decode_edges(spark):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
     got = {r.i: (r.json_type, r.keys) for r in decode_archive_lines(df, keep=["i"]).collect()}
     assert got == {i: brute.json_shape(x) for i, x in enumerate(lines)}
+
+
+def test_replaying_the_archive_rebuilds_the_fact_rows(spark, data_root, work):
+    from oracle import diff, spark_rows
+
+    from ridelake.sources.tables import read_fact_table
+    from ridelake.streaming.ingest import ingest_batch, replay_archive
+
+    messages = spark.read.parquet(f"{data_root}/odd/ride_messages.parquet")
+    write_archive(messages, f"{work}/archive")
+    replay_archive(spark, f"{work}/archive", f"{work}/replayed", f"{work}/replayed_rejects")
+    replay_archive(spark, f"{work}/archive", f"{work}/replayed", f"{work}/replayed_rejects")
+    ingest_batch(messages, f"{work}/direct", f"{work}/direct_rejects")
+    assert diff(spark_rows(read_fact_table(spark, f"{work}/replayed")),
+                spark_rows(read_fact_table(spark, f"{work}/direct"))) == ""
+    six = ["ride_id", "driver_id", "client_id", "status", "fare_amount", "event_timestamp", "reasons"]
+    assert diff(spark_rows(spark.read.parquet(f"{work}/replayed_rejects").select(six)),
+                spark_rows(spark.read.parquet(f"{work}/direct_rejects").select(six))) == ""
