@@ -7,6 +7,9 @@ column choices into the Parquet scan (``PushedFilters`` and ``ReadSchema`` in th
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.functions.schema import FACT_COLUMNS, FACT_SCHEMA, MART_SCHEMA
@@ -34,3 +37,23 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     """A fact table stored partitioned by ``event_date`` and ``batch_id``."""
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+
+
+def read_fact_dates(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame:
+    """Only the given event dates of a fact table, listing only their partition folders.
+
+    A streaming fact table gains a ``batch_id`` folder per micro-batch, so reading the
+    whole table path would first list every partition of every date. A brace glob over
+    the wanted ``event_date`` folders, with ``basePath`` set so the partition columns
+    are kept, lists just those. Dates without a folder contribute no rows.
+    """
+    if not days:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    root = path.rstrip("/")
+    pattern = f"{root}/event_date={{{','.join(d.isoformat() for d in sorted(set(days)))}}}"
+    try:
+        return (
+            spark.read.schema(FACT_SCHEMA).option("basePath", root).parquet(pattern).select(*FACT_COLUMNS)
+        )
+    except AnalysisException:
+        return spark.createDataFrame([], FACT_SCHEMA)

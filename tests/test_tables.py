@@ -44,3 +44,19 @@ def test_fact_table_rows_checks_and_pruning(spark, work):
     plan = plan_text(query)
     assert "PartitionFilters: [isnotnull(event_date" in plan and "(event_date#" in plan
     assert json.dumps([r.total_rides for r in query.collect()]) == "[1]"
+
+
+def test_reading_chosen_dates_lists_only_their_folders(spark, work):
+    from ridelake.sources.tables import read_fact_dates
+
+    rows = [(f"r{i}", 1, 1, "completed", 5.0, f"2026-03-{10 + i % 5:02d}T10:00:00") for i in range(50)]
+    batch = spark.createDataFrame(rows, RIDES)
+    for bid in range(3):
+        write_ride_batch(batch, bid, f"{work}/fact", f"{work}/rejects")
+    days = [dt.date(2026, 3, 11), dt.date(2026, 3, 13), dt.date(2026, 3, 30)]
+    chosen = read_fact_dates(spark, f"{work}/fact", days)
+    assert chosen.count() == 3 * 20
+    assert {r.event_date for r in chosen.select("event_date").distinct().collect()} == set(days[:2])
+    assert "Location: InMemoryFileIndex" in plan_text(chosen)
+    assert read_fact_dates(spark, f"{work}/fact", [dt.date(2026, 4, 1)]).count() == 0
+    assert read_fact_dates(spark, f"{work}/fact", []).count() == 0
