@@ -33,12 +33,14 @@ def check_reasons() -> Column:
         any_null = c if any_null is None else any_null | c
     bad_date = F.col("event_timestamp").isNotNull() & F.col("event_date").isNull()
     bad_fare = F.col("fare_amount").isNotNull() & ~billable_fare("fare_amount")
-    return F.array_compact(
-        F.array(
-            F.when(bad_date, F.lit(BAD_DATE)),
-            F.when(bad_fare, F.lit(BAD_FARE)),
-            F.when(any_null, F.lit(NULL_FIELD)),
-        )
+    # Concatenated one-element arrays rather than array_compact, whose lambda would
+    # take the filter and projection out of whole-stage code generation.
+    none = F.array().cast("array<string>")
+    return F.concat(
+        *[
+            F.when(failed, F.array(F.lit(reason))).otherwise(none)
+            for reason, failed in ((BAD_DATE, bad_date), (BAD_FARE, bad_fare), (NULL_FIELD, any_null))
+        ]
     )
 
 
