@@ -5,15 +5,15 @@ writing, so each task holds one contiguous slice of time: a hot date is split ov
 several tasks and files, every file is sorted by timestamp text (code-point order,
 nulls first), and Parquet min/max statistics let date and time-range reads skip files.
 
-Compaction rewrites each event-date partition into fewer, larger files. The number of
-files per date is planned from file sizes (``binaryFile`` listing, no data read) and
-never exceeds the date's current file count; rows are spread over a date's files by
-hash, so a hot date is still written by several tasks.
+Compaction rewrites each partition into fewer, larger files. The number of files per
+partition is planned from file sizes (``binaryFile`` listing, no data read) and never
+exceeds its current file count; rows are spread over a partition's files by hash, so
+a hot date is still written by several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.dates import with_event_date
@@ -61,28 +61,38 @@ def layout_order_stats(spark: SparkSession, path: str, partition: str = "event_d
     )
 
 
-def partition_file_stats(spark: SparkSession, path: str, partition: str = "event_date") -> DataFrame:
+def partition_file_stats(
+    spark: SparkSession, path: str, partition: str | list[str] = "event_date"
+) -> DataFrame:
     """Per partition value: data files and their total bytes, from a listing only."""
+    cols = [partition] if isinstance(partition, str) else list(partition)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
-    return files.groupBy(partition).agg(
-        F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")
-    )
+    return files.groupBy(*cols).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact_partitions(
     spark: SparkSession,
     path: str,
-    partition: str = "event_date",
+    partition: str | list[str] = "event_date",
     order: str = "event_timestamp",
     target_file_bytes: int = TARGET_FILE_BYTES,
+    only: Column | None = None,
 ) -> int:
-    """Rewrite each partition of the table at ``path`` into fewer files; contents unchanged.
-
-    Returns the number of files planned. Rows keep every column and stay in the
-    partition of their value; repeated rows are kept.
+    """Rewrite partitions of the Parquet table at ``path`` into fewer files; contents unchanged.
+
+    ``partition`` names the table's partition column or columns: ``"event_date"`` for a
+    date layout, ``["event_date", "batch_id"]`` for the stream's fact table, whose
+    batches then keep their ids, so replaying a batch still replaces just that batch.
+    ``only`` limits the rewrite to matching partitions (for example batches already
+    committed by the stream). Returns the number of files planned. Rows keep every
+    column and stay in their partition; repeated rows are kept.
     """
-    stats = partition_file_stats(spark, path, partition).select(
-        F.col(partition).alias("_part"),
+    cols = [partition] if isinstance(partition, str) else list(partition)
+    stats = partition_file_stats(spark, path, cols)
+    if only is not None:
+        stats = stats.where(only)
+    stats = stats.select(
+        *[F.col(c).alias(f"_part_{c}") for c in cols],
         F.greatest(
             F.lit(1),
             F.least(F.col("files"), F.ceil(F.col("bytes") / F.lit(int(target_file_bytes)))),
@@ -92,19 +102,25 @@ def compact_partitions(
     if planned == 0:
         return 0
     table = spark.read.parquet(path)
-    data_cols = [c for c in table.columns if c != partition]
+    if only is not None:
+        table = table.where(only)
+    data_cols = [c for c in table.columns if c not in cols]
+    on = None
+    for c in cols:
+        cond = table[c].eqNullSafe(stats[f"_part_{c}"])
+        on = cond if on is None else on & cond
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), F.col("_files"))
     spread = (
-        table.join(stats, table[partition].eqNullSafe(stats["_part"]), "left")
+        table.join(stats, on, "inner")
         .withColumn("_bucket", bucket)
-        .repartition(int(planned), partition, "_bucket")
-        .sortWithinPartitions(F.col(partition).asc_nulls_first(), F.col(order).asc_nulls_first())
-        .select(*data_cols, partition)
+        .repartition(int(planned), *cols, "_bucket")
+        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in cols], F.col(order).asc_nulls_first())
+        .select(*data_cols, *cols)
     )
     (
         spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
+        .partitionBy(*cols)
         .parquet(path)
     )
     return int(planned)

@@ -38,3 +38,26 @@ def test_compaction_keeps_rows_and_never_adds_files(spark, data_root, work):
     assert moved == 0
     stats = layout_order_stats(spark, path).collect()
     assert all(r.out_of_order == 0 for r in stats)
+
+
+def test_compacting_the_stream_fact_table_keeps_batches(spark, data_root, work):
+    from ridelake.sinks.fact_table import write_ride_batch
+    from ridelake.sources.tables import read_fact_table
+
+    rides = spark.read.parquet(f"{data_root}/odd/realtime_rides.parquet").select(*COLUMNS[:6])
+    fact = f"{work}/fact"
+    for bid in range(3):
+        write_ride_batch(rides.repartition(6), bid, fact, f"{work}/rejects")
+    cols = ["event_date", "batch_id"]
+    before = {(r.event_date, r.batch_id): r.files for r in partition_file_stats(spark, fact, cols).collect()}
+    rows_before = normalise(spark_rows(read_fact_table(spark, fact)))
+    compact_partitions(spark, fact, cols, target_file_bytes=1 << 30, only=F.col("batch_id") <= 1)
+    after = {(r.event_date, r.batch_id): r.files for r in partition_file_stats(spark, fact, cols).collect()}
+    assert set(after) == set(before)
+    assert all(after[k] == 1 for k in after if k[1] <= 1)
+    assert all(after[k] == before[k] for k in after if k[1] == 2)
+    assert normalise(spark_rows(read_fact_table(spark, fact))) == rows_before
+    write_ride_batch(rides, 1, fact, f"{work}/rejects")
+    assert read_fact_table(spark, fact).where("batch_id = 1").count() == read_fact_table(spark, fact).where(
+        "batch_id = 2"
+    ).count()
