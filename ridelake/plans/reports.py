@@ -75,10 +75,12 @@ def event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rides_per_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows per driver, repeats included; null drivers form one group."""
     return revenue.rides_per_driver(_rides(spark, tables_dir))
 
 
 def revenue_per_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact sum in cents of each driver's billable fares (0.00 when none)."""
     return revenue.revenue_per_driver(_rides(spark, tables_dir))
 
 
@@ -114,14 +116,17 @@ def encoded_daily_revenue(rides: DataFrame, day: dt.date) -> DataFrame:
 
 
 def daily_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rides per event date and exact status text, to watch the status mix."""
     return audits.daily_status_counts(_rides(spark, tables_dir))
 
 
 def duplicate_rides_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ride events stored more than once, with their copies and distinct batches."""
     return audits.duplicate_rides_audit(_rides(spark, tables_dir))
 
 
 def late_rides_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event date: revenue rides stored after that date's 02:00 run, their drivers and revenue."""
     return audits.late_rides_audit(_rides(spark, tables_dir))
 
 
@@ -137,6 +142,7 @@ def mart_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaning_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival date: every message as malformed, dropped for its fare, rejected or stored."""
     return audits.cleaning_drop_report(_messages(spark, tables_dir))
 
 
@@ -160,10 +166,12 @@ def json_decode_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic messages as six typed ride columns; fields that do not parse are null."""
     return parse_messages(_messages(spark, tables_dir))
 
 
 def parse_and_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed topic messages with a fare above zero, the stream's cleaning rule."""
     return parse_and_clean_messages(_messages(spark, tables_dir))
 
 
@@ -182,6 +190,7 @@ def json_decode_schemaless(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive lines per record shape: JSON kind and set of top-level keys."""
     return audits.archive_key_profile(json_decode_schemaless(spark, tables_dir))
 
 
@@ -203,6 +212,7 @@ def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused intake bodies per failing field name."""
     return audits.validation_error_summary(rejected_events(spark, tables_dir))
 
 
