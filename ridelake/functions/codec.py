@@ -1,6 +1,6 @@
 """Encoding and decoding of ride messages: UTF-8, typed JSON, schemaless JSON, JSON text.
 
-All of these are built-in Spark expressions, so they run inside whole-stage codegen
+All of these are built-in Spark expressions: they run in the JVM without Python,
 and work the same on batch and streaming frames.
 """
 
@@ -67,9 +67,13 @@ def json_decode_schemaless(line: Column | str = "line") -> Column:
     """Parse any JSON value with no schema, as a VARIANT; null when the text is not JSON.
 
     Accepts standard JSON plus the literals NaN, Infinity and -Infinity that Python's
-    JSON writer emits; refuses single-quoted text.
+    JSON writer emits; refuses single-quoted text. The parser stops after the first
+    value, so the line is parsed as the only element of an array: text after the value
+    makes the array invalid, and a second value shows up as a second element.
     """
-    return F.from_json(_col(line), "variant", {"allowSingleQuotes": "false"})
+    wrapped = F.from_json(F.concat(F.lit("["), _col(line), F.lit("]")), "variant", {"allowSingleQuotes": "false"})
+    first = F.variant_get(wrapped, "$[0]", "variant")
+    return F.when(F.variant_get(wrapped, "$[1]", "variant").isNull(), first)
 
 
 def json_type(variant: Column) -> Column:

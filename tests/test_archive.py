@@ -55,7 +55,7 @@ def test_schemaless_decode_matches_python(spark, data_root, folder):
 
 def test_schemaless_decode_edges(spark):
     lines = ['{"b": NaN, "a": 1, "B": [1]}', "[1, 2]", '"s"', "5", "-Infinity", "true", "null", "junk", "",
-             "{'a': 1}", "{}", '{"x": {"y": Infinity}}']
+             "{'a': 1}", "{}", '{"x": {"y": Infinity}}', '{"a": 1} x', '{"a": 1}}', "1 2", "1, 2", "  ", " 7 "]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
     got = {r.i: (r.json_type, r.keys) for r in decode_archive_lines(df, keep=["i"]).collect()}
     assert got == {i: brute.json_shape(x) for i, x in enumerate(lines)}
