@@ -45,10 +45,11 @@ def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
     commit log, so files of batches that never committed are ignored.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path)
-    # Hex digits two per byte, each byte followed by a space; a newline is a "0A "
-    # token that starts right after a space, so matches stay on byte boundaries.
-    spaced = F.concat(F.lit(" "), F.regexp_replace(F.hex("content"), "(..)", "$1 "))
-    parts = F.split(spaced, "(?<= )0A ")
+    # Two hex digits per byte, each byte followed by a space: "0A " can then only match
+    # where a byte starts (one position later it would need the space to be "A"), so
+    # splitting on it cuts exactly at newline bytes.
+    spaced = F.regexp_replace(F.hex("content"), "(..)", "$1 ")
+    parts = F.split(spaced, "0A ")
     complete = F.slice(parts, 1, F.size(parts) - 1)
     tail = F.element_at(parts, -1)
     pieces = F.when(F.trim(tail) == F.lit(""), complete).otherwise(F.concat(complete, F.array(tail)))
