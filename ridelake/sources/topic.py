@@ -35,7 +35,12 @@ def kafka_stream(
     starting_offsets: str = "latest",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Subscribe to one topic with Spark's Kafka source (needs the Kafka connector on the classpath)."""
+    """Subscribe to one topic with Spark's Kafka source (needs the Kafka connector on the classpath).
+
+    Useful ``options``: ``minPartitions`` splits large topic partitions over several
+    tasks, so a partition holding a large share of the traffic does not become one
+    slow task per micro-batch; ``maxOffsetsPerTrigger`` bounds the size of a batch.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
