@@ -120,3 +120,33 @@ def rejects_schema(extra: list[str] | None = None) -> str:
 def read_rejects(spark: SparkSession, path: str, extra: list[str] | None = None) -> DataFrame:
     """The rejects table written next to a fact table."""
     return spark.read.schema(rejects_schema(extra)).parquet(path)
+
+
+def append_rides_jdbc(
+    rides: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    batch_size: int = 10_000,
+) -> DataFrame:
+    """Check cleaned rides and append those that pass to an external SQL table over JDBC.
+
+    Each task inserts its rows in batches of ``batch_size``. Unlike the Parquet fact
+    table this append is at-least-once: a replayed micro-batch is inserted again. The
+    refused rows are returned for the caller to quarantine. Not exercised here: no
+    database is available.
+    """
+    checked = with_checks(rides)
+    writer = (
+        stored_rows(checked)
+        .select(*RIDE_FIELDS)
+        .write.format("jdbc")
+        .mode("append")
+        .option("url", url)
+        .option("dbtable", table)
+        .option("batchsize", str(int(batch_size)))
+    )
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
+    return rejected_rows(checked)

@@ -57,3 +57,32 @@ def read_fact_dates(spark: SparkSession, path: str, days: list[dt.date]) -> Data
         )
     except AnalysisException:
         return spark.createDataFrame([], FACT_SCHEMA)
+
+
+def read_jdbc_rides(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """The rides table of an external SQL database, read with Spark's JDBC source.
+
+    With ``partition_column`` (a numeric or date column) and its bounds, the read is
+    split into ``num_partitions`` range queries run by parallel tasks instead of one
+    connection reading everything. Not exercised here: no database is available.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions))
+        )
+    return reader.load()
