@@ -149,3 +149,33 @@ def test_intake_stream_matches_bulk_intake(spark, data_root, work):
     accepted = read_verdicts(spark, bulk_paths).where("accepted").count()
     assert published.count() == accepted
     assert spark.read.parquet(f"{folder}/ride_payloads.parquet").count() == read_verdicts(spark, stream_paths).count()
+
+
+def test_intake_stream_replays_a_crashed_batch_once(spark, data_root, work):
+    source = pq.read_table(f"{data_root}/sf0.01/ride_payloads.parquet")
+    folder = f"{work}/payloads".removeprefix("file:")
+    os.makedirs(folder, exist_ok=True)
+    step = -(-source.num_rows // 3)
+    for n in range(3):
+        pq.write_table(source.slice(n * step, step), f"{folder}/part-{n}.parquet")
+    paths = IntakePaths.under(f"{work}/intake")
+
+    def crash_after_second(batch_id):
+        if batch_id == 1:
+            raise RuntimeError("made-up crash for the test")
+
+    def run(after_write=None):
+        stream = payload_file_stream(spark, f"{work}/payloads", max_files_per_trigger=1)
+        run_to_completion(start_intake(stream, paths, f"{work}/ck", trigger={"availableNow": True},
+                                       after_write=after_write))
+
+    with pytest.raises(StreamingQueryException):
+        run(crash_after_second)
+    run()
+    run()
+    verdicts = read_verdicts(spark, paths)
+    assert verdicts.count() == source.num_rows
+    assert verdicts.select("payload_id").distinct().count() == source.num_rows
+    accepted = verdicts.where("accepted").count()
+    assert spark.read.text(paths.topic).count() == accepted
+    assert spark.read.parquet(paths.rejects).count() == source.num_rows - accepted
