@@ -179,3 +179,20 @@ def test_intake_stream_replays_a_crashed_batch_once(spark, data_root, work):
     accepted = verdicts.where("accepted").count()
     assert spark.read.text(paths.topic).count() == accepted
     assert spark.read.parquet(paths.rejects).count() == source.num_rows - accepted
+
+
+def test_archive_write_failure_fails_the_batch_and_a_restart_writes_all(spark, work):
+    folder = f"{work}/partial"
+    _write_file(folder, "part-0", [(i, json.dumps({"ride_id": f"ride_{i}"}).encode()) for i in range(50)])
+    archive, ck = f"{work}/archive", f"{work}/ck"
+    # A plain file where the day's folder must go makes the store refuse the write.
+    blocker = f"{archive}/ingest_day=20260327".removeprefix("file:")
+    os.makedirs(os.path.dirname(blocker), exist_ok=True)
+    with open(blocker, "w") as fh:
+        fh.write("made-up obstacle for the test")
+    with pytest.raises(StreamingQueryException):
+        run_to_completion(start_archive(_stream(spark, folder), archive, ck, trigger={"availableNow": True}))
+    os.remove(blocker)
+    run_to_completion(start_archive(_stream(spark, folder), archive, ck, trigger={"availableNow": True}))
+    lines = sorted(json.loads(bytes(r.line))["ride_id"] for r in read_archive(spark, archive).collect())
+    assert lines == sorted(f"ride_{i}" for i in range(50))
