@@ -196,3 +196,18 @@ def test_archive_write_failure_fails_the_batch_and_a_restart_writes_all(spark, w
     run_to_completion(start_archive(_stream(spark, folder), archive, ck, trigger={"availableNow": True}))
     lines = sorted(json.loads(bytes(r.line))["ride_id"] for r in read_archive(spark, archive).collect())
     assert lines == sorted(f"ride_{i}" for i in range(50))
+
+
+def test_ingest_write_failure_fails_the_batch_and_a_restart_stores_all(spark, topic, work):
+    fact, rejects, ck = f"{work}/fact", f"{work}/rejects", f"{work}/ck"
+    # A plain file where the first date's folder must go makes the write fail.
+    blocker = f"{fact}/event_date=2026-03-27".removeprefix("file:")
+    os.makedirs(os.path.dirname(blocker), exist_ok=True)
+    with open(blocker, "w") as fh:
+        fh.write("made-up obstacle for the test")
+    with pytest.raises(StreamingQueryException):
+        run_to_completion(start_ingest(_stream(spark, topic), fact, rejects, ck, trigger={"availableNow": True}))
+    os.remove(blocker)
+    run_to_completion(start_ingest(_stream(spark, topic), fact, rejects, ck, trigger={"availableNow": True}))
+    stored = read_fact_table(spark, fact)
+    assert stored.count() == 120 and stored.select("ride_id").distinct().count() == 120
