@@ -25,6 +25,7 @@ DAY = dt.date(2026, 3, 27)
 RIDES = "ride_id string, driver_id int, client_id int, status string, fare_amount float, event_timestamp string"
 STORED = RIDES + ", ingested_at timestamp, batch_id bigint"
 
+# Made-up rides for the test, with deliberately odd statuses, fares and timestamps.
 DAY_CASES = [
     ("a", 1, 1, "completed", 10.10, "2026-03-27T00:00:00"),
     ("b", 1, 1, "completed", 19.99, "2026-03-27T23:59:59.999999"),

@@ -23,6 +23,7 @@ def test_catalog_tables_are_created_once(spark, work):
 
 
 def test_fact_table_rows_checks_and_pruning(spark, work):
+    # Made-up rides for the test, several deliberately failing the checks.
     rows = [
         ("a", 1, 1, "completed", 10.10, "2026-03-27T00:00:00"),
         ("b", 1, 1, "completed", 19.99, "2026-03-28T00:00:00"),
