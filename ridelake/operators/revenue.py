@@ -21,6 +21,7 @@ from ridelake.functions.money import (
     narrow_count,
 )
 from ridelake.functions.schema import COMPLETED, MONEY
+from ridelake.operators.sets import bounded_values
 
 
 def is_completed() -> Column:
@@ -106,20 +107,6 @@ def daily_driver_revenue_float32(rides: DataFrame, day: dt.date | str) -> DataFr
     )
 
 
-# Most dates a date set may hold to be applied as a literal IN list.
-DATE_LIST_LIMIT = 10_000
-
-
-def bounded_values(df: DataFrame, column: str, limit: int = DATE_LIST_LIMIT) -> list | None:
-    """The distinct non-null values of ``column`` if there are at most ``limit``, else None.
-
-    At most ``limit + 1`` values ever reach the driver, so the size is bounded before
-    anything is collected.
-    """
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
-    return None if len(rows) > limit else [r[0] for r in rows]
-
-
 def revenue_by_driver_day(rides: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """The daily figure for every event date at once, keyed by (driver_id, calc_date).
 

@@ -226,3 +226,15 @@ def test_mart_drift(spark):
     assert set(got) == {4, 8, 9}
     assert got[8].stored_rides is None and got[8].fresh_revenue == Decimal("0.00")
     assert got[9].fresh_rides is None and got[4].fresh_rides == 1
+
+
+def test_merge_reads_only_the_touched_mart_dates(spark, work):
+    from oracle import plan_text
+
+    from ridelake.operators.merge import merged_partitions
+
+    path = f"{work}/mart"
+    load_mart(spark, _mart(spark, BEFORE), path)
+    merged = merged_partitions(read_mart(spark, path), _mart(spark, NEW))
+    assert "PartitionFilters: [isnotnull(calc_date" in plan_text(merged)
+    assert "2026-03-26" not in str({r.calc_date.isoformat() for r in merged.collect()})
