@@ -11,7 +11,7 @@ from oracle import diff, spark_rows
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from ridelake.sinks.archive import read_archive
+from ridelake.sinks.archive import read_archive, read_archive_lines
 from ridelake.sinks.fact_table import CheckpointMismatch, read_rejects
 from ridelake.sources.tables import read_fact_table
 from ridelake.sources.topic import message_file_stream, payload_file_stream
@@ -196,6 +196,10 @@ def test_archive_write_failure_fails_the_batch_and_a_restart_writes_all(spark, w
     run_to_completion(start_archive(_stream(spark, folder), archive, ck, trigger={"availableNow": True}))
     lines = sorted(json.loads(bytes(r.line))["ride_id"] for r in read_archive(spark, archive).collect())
     assert lines == sorted(f"ride_{i}" for i in range(50))
+    files = read_archive_lines(spark, archive).collect()
+    assert len({r.file for r in files}) == 1
+    in_order = [json.loads(bytes(r.line))["ride_id"] for r in sorted(files, key=lambda r: r.line_no)]
+    assert in_order == [f"ride_{i}" for i in range(50)]
 
 
 def test_ingest_write_failure_fails_the_batch_and_a_restart_stores_all(spark, topic, work):
