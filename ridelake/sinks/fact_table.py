@@ -91,7 +91,12 @@ def write_ride_batch(
         if checked.isEmpty():
             log.info("batch %s is empty; nothing written", batch_id)
             return BatchWrite(int(batch_id), True)
-        _overwrite_partitions(stored_rows(checked).select(*FACT_COLUMNS), fact_path, FACT_PARTITIONS)
+        stored = stored_rows(checked).select(*FACT_COLUMNS)
+        # Sorted by timestamp text inside each partition's files, so Parquet min/max
+        # statistics let time-range reads skip files; the writer sorts by the partition
+        # columns anyway, so this only extends that sort.
+        stored = stored.sortWithinPartitions(*FACT_PARTITIONS, "event_timestamp")
+        _overwrite_partitions(stored, fact_path, FACT_PARTITIONS)
         rejects = rejected_rows(checked).select(*extra, *RIDE_FIELDS, "reasons", "batch_id")
         _overwrite_partitions(rejects, rejects_path, ["batch_id"])
         return BatchWrite(int(batch_id), False)
