@@ -29,10 +29,18 @@ def write_time_ordered(
     order: str = "event_timestamp",
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> None:
-    """Store rides partitioned by event date, sorted by timestamp text within every file."""
+    """Store rides partitioned by event date, sorted by timestamp text within every file.
+
+    A hash of the row is the last range key, so rows that share a date and timestamp
+    (a default or missing timestamp on a large share of rows) are still spread over
+    many tasks instead of forming one range; files stay sorted by timestamp.
+    """
     dated = with_event_date(rides)
+    tiebreak = F.xxhash64(*[F.col(c) for c in dated.columns])
     (
-        dated.repartitionByRange(F.col(partition).asc_nulls_first(), F.col(order).asc_nulls_first())
+        dated.repartitionByRange(
+            F.col(partition).asc_nulls_first(), F.col(order).asc_nulls_first(), tiebreak.asc()
+        )
         .sortWithinPartitions(F.col(partition).asc_nulls_first(), F.col(order).asc_nulls_first())
         .write.mode("overwrite")
         .option("maxRecordsPerFile", int(max_rows_per_file))

@@ -61,3 +61,26 @@ def test_compacting_the_stream_fact_table_keeps_batches(spark, data_root, work):
     assert read_fact_table(spark, fact).where("batch_id = 1").count() == read_fact_table(spark, fact).where(
         "batch_id = 2"
     ).count()
+
+
+def test_time_ordered_layout_spreads_a_hot_timestamp(spark, work):
+    from ridelake.sinks.layout import write_time_ordered as write
+
+    # Made-up rides for the test: a third share one default timestamp.
+    rows = [(f"r{i}", i, 1, "completed", 5.0, "1970-01-01T00:00:00" if i % 3 == 0 else f"2026-03-{1 + i % 28:02d}T10:{i % 60:02d}:00")
+            for i in range(3000)]
+    rides = spark.createDataFrame(rows, "ride_id string, driver_id int, client_id int, status string, "
+                                        "fare_amount float, event_timestamp string")
+    path = f"{work}/rides"
+    # At this size AQE would merge every range into one task; large inputs are not merged.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write(rides, path)
+    finally:
+        spark.conf.set(key, before)
+    files = partition_file_stats(spark, path).collect()
+    hot = [r.files for r in files if str(r.event_date) == "1970-01-01"][0]
+    assert hot > 1
+    assert all(r.out_of_order == 0 for r in layout_order_stats(spark, path).collect())
