@@ -7,8 +7,8 @@ nulls first), and Parquet min/max statistics let date and time-range reads skip
 
 Compaction rewrites each partition into fewer, larger files. The number of files per
 partition is planned from file sizes (``binaryFile`` listing, no data read) and never
-exceeds its current file count; rows are spread over a partition's files by hash, so
-a hot date is still written by several tasks.
+exceeds its current file count; rows are dealt over a partition's files by position,
+so a hot date is still written by several tasks.
 """
 
 from __future__ import annotations
@@ -31,12 +31,14 @@ def write_time_ordered(
 ) -> None:
     """Store rides partitioned by event date, sorted by timestamp text within every file.
 
-    A hash of the row is the last range key, so rows that share a date and timestamp
-    (a default or missing timestamp on a large share of rows) are still spread over
-    many tasks instead of forming one range; files stay sorted by timestamp.
+    A row id is the last range key, so rows that share a date and timestamp (a default
+    or missing timestamp, or exact copies, on a large share of rows) are still spread
+    over many tasks instead of forming one range; files stay sorted by timestamp. The
+    id comes from the row's position in its input split, so a retried task sees the
+    same ids.
     """
     dated = with_event_date(rides)
-    tiebreak = F.xxhash64(*[F.col(c) for c in dated.columns])
+    tiebreak = F.monotonically_increasing_id()
     (
         dated.repartitionByRange(
             F.col(partition).asc_nulls_first(), F.col(order).asc_nulls_first(), tiebreak.asc()
@@ -117,7 +119,9 @@ def compact_partitions(
     for c in cols:
         cond = table[c].eqNullSafe(stats[f"_part_{c}"])
         on = cond if on is None else on & cond
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), F.col("_files"))
+    # Rows are dealt over a partition's planned files by their position in the input
+    # split, so even exact copies filling most of a partition are spread evenly.
+    bucket = F.pmod(F.monotonically_increasing_id(), F.col("_files"))
     spread = (
         table.join(stats, on, "inner")
         .withColumn("_bucket", bucket)

@@ -66,8 +66,9 @@ def test_compacting_the_stream_fact_table_keeps_batches(spark, data_root, work):
 def test_time_ordered_layout_spreads_a_hot_timestamp(spark, work):
     from ridelake.sinks.layout import write_time_ordered as write
 
-    # Made-up rides for the test: a third share one default timestamp.
-    rows = [(f"r{i}", i, 1, "completed", 5.0, "1970-01-01T00:00:00" if i % 3 == 0 else f"2026-03-{1 + i % 28:02d}T10:{i % 60:02d}:00")
+    # Made-up rides for the test: a third are exact copies of one row with a default timestamp.
+    rows = [("r0", 0, 1, "completed", 5.0, "1970-01-01T00:00:00") if i % 3 == 0
+            else (f"r{i}", i, 1, "completed", 5.0, f"2026-03-{1 + i % 28:02d}T10:{i % 60:02d}:00")
             for i in range(3000)]
     rides = spark.createDataFrame(rows, "ride_id string, driver_id int, client_id int, status string, "
                                         "fare_amount float, event_timestamp string")
