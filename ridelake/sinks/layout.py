@@ -35,15 +35,16 @@ def write_time_ordered(
     or missing timestamp, or exact copies, on a large share of rows) are still spread
     over many tasks instead of forming one range; files stay sorted by timestamp. The
     id comes from the row's position in its input split, so a retried task sees the
-    same ids.
+    same ids as long as ``rides`` is read from files (its row order is then fixed).
     """
-    dated = with_event_date(rides)
-    tiebreak = F.monotonically_increasing_id()
+    columns = with_event_date(rides).columns
+    dated = with_event_date(rides.withColumn("_row", F.monotonically_increasing_id()))
     (
         dated.repartitionByRange(
-            F.col(partition).asc_nulls_first(), F.col(order).asc_nulls_first(), tiebreak.asc()
+            F.col(partition).asc_nulls_first(), F.col(order).asc_nulls_first(), F.col("_row").asc()
         )
         .sortWithinPartitions(F.col(partition).asc_nulls_first(), F.col(order).asc_nulls_first())
+        .select(*columns)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", int(max_rows_per_file))
         .partitionBy(partition)
@@ -111,17 +112,19 @@ def compact_partitions(
     planned = stats.agg(F.sum("_files")).first()[0] or 0
     if planned == 0:
         return 0
-    table = spark.read.parquet(path)
+    # Row ids are taken on the scan itself, where row order is fixed, so a retried task
+    # deals its rows to the same files.
+    table = spark.read.parquet(path).withColumn("_row", F.monotonically_increasing_id())
     if only is not None:
         table = table.where(only)
-    data_cols = [c for c in table.columns if c not in cols]
+    data_cols = [c for c in table.columns if c not in cols and c != "_row"]
     on = None
     for c in cols:
         cond = table[c].eqNullSafe(stats[f"_part_{c}"])
         on = cond if on is None else on & cond
     # Rows are dealt over a partition's planned files by their position in the input
     # split, so even exact copies filling most of a partition are spread evenly.
-    bucket = F.pmod(F.monotonically_increasing_id(), F.col("_files"))
+    bucket = F.pmod(F.col("_row"), F.col("_files"))
     spread = (
         table.join(stats, on, "inner")
         .withColumn("_bucket", bucket)
