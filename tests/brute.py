@@ -162,3 +162,20 @@ def parse_message(value):
             ok = isinstance(v, (int, float)) and not isinstance(v, bool)
             out.append(_f32(float(v)) if ok else None)
     return tuple(out)
+
+
+def ingest_outcome(value):
+    """What the ingest does with one message: ("dropped", None), ("stored", date) or ("rejected", reasons)."""
+    fields = parse_message(value)
+    fare = fields[4]
+    if fare is None or not (math.isnan(fare) or fare > 0):
+        return "dropped", None
+    day = event_date(fields[5])
+    reasons = []
+    if fields[5] is not None and day is None:
+        reasons.append("bad_date")
+    if math.isnan(fare) or math.isinf(fare) or fare >= 1e16:
+        reasons.append("bad_fare")
+    if any(f is None for f in fields):
+        reasons.append("null_field")
+    return ("rejected", reasons) if reasons else ("stored", day)

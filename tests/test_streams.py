@@ -215,3 +215,33 @@ def test_ingest_write_failure_fails_the_batch_and_a_restart_stores_all(spark, to
     run_to_completion(start_ingest(_stream(spark, topic), fact, rejects, ck, trigger={"availableNow": True}))
     stored = read_fact_table(spark, fact)
     assert stored.count() == 120 and stored.select("ride_id").distinct().count() == 120
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bulk_ingest_matches_python_on_tables(spark, data_root, folder, work):
+    import math
+    from collections import Counter
+
+    import brute
+
+    messages = spark.read.parquet(f"{data_root}/{folder}/ride_messages.parquet")
+    ingest_batch(messages, f"{work}/fact", f"{work}/rejects", 0)
+    want_stored, want_rejects = Counter(), Counter()
+    for r in messages.select("msg_partition", "msg_offset", "value").collect():
+        outcome, detail = brute.ingest_outcome(r.value)
+        if outcome == "stored":
+            fields = brute.parse_message(r.value)
+            want_stored[(fields[0], fields[1], fields[2], fields[3], fields[4], fields[5], detail)] += 1
+        elif outcome == "rejected":
+            want_rejects[(r.msg_partition, r.msg_offset, tuple(detail))] += 1
+    got_stored = Counter(
+        (r.ride_id, r.driver_id, r.client_id, r.status, r.fare_amount, r.event_timestamp, r.event_date)
+        for r in read_fact_table(spark, f"{work}/fact").collect()
+    )
+    got_rejects = Counter(
+        (r.msg_partition, r.msg_offset, tuple(r.reasons))
+        for r in read_rejects(spark, f"{work}/rejects", ["msg_partition", "msg_offset"]).collect()
+    )
+    assert got_stored == want_stored
+    assert got_rejects == want_rejects
+    assert not any(isinstance(k[4], float) and math.isnan(k[4]) for k in got_stored)
