@@ -1,4 +1,4 @@
-"""Laws that tie the named jobs together, checked on the sf0.01 tables."""
+"""Laws that tie the named jobs together, and counts checked against plain Python."""
 
 from __future__ import annotations
 
@@ -86,3 +86,28 @@ def test_report_plans_stay_in_the_jvm(spark, folder, name):
     plan = plan_text(getattr(reports, name)(spark, folder))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_drop_report_matches_python(spark, data_root, name):
+    import datetime as dt
+    from collections import Counter, defaultdict
+
+    import brute
+
+    tables = f"{data_root}/{name}"
+    want = defaultdict(Counter)
+    for r in spark.read.parquet(f"{tables}/ride_messages.parquet").select("msg_ts", "value").collect():
+        ts = r.msg_ts if r.msg_ts.tzinfo else r.msg_ts.replace(tzinfo=dt.timezone.utc)
+        day = ts.astimezone(dt.timezone.utc).date()
+        fields = brute.parse_message(r.value)
+        outcome, _ = brute.ingest_outcome(r.value)
+        kind = "malformed" if all(f is None for f in fields) else {"dropped": "dropped_fare"}.get(outcome, outcome)
+        want[day]["messages"] += 1
+        want[day][kind] += 1
+    got = {r.arrival_date: r for r in reports.cleaning_drop_report(spark, tables).collect()}
+    assert set(got) == set(want)
+    for day, counts in want.items():
+        row = got[day]
+        for col in ("messages", "malformed", "dropped_fare", "rejected", "stored"):
+            assert getattr(row, col) == counts[col], (day, col)
