@@ -111,3 +111,12 @@ def test_drop_report_matches_python(spark, data_root, name):
         row = got[day]
         for col in ("messages", "malformed", "dropped_fare", "rejected", "stored"):
             assert getattr(row, col) == counts[col], (day, col)
+
+
+def test_published_messages_parse_back_to_the_validated_events(spark, folder):
+    from ridelake.operators.parsing import parse_events
+
+    fields = ["ride_id", "driver_id", "client_id", "status", "fare_amount", "event_timestamp"]
+    published = parse_events(reports.publish_events(spark, folder), keep=["payload_id"])
+    validated = reports.validate_events(spark, folder).withColumn("fare_amount", F.col("fare_amount").cast("float"))
+    assert diff(spark_rows(published.select("payload_id", *fields)), spark_rows(validated.select("payload_id", *fields))) == ""
