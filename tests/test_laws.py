@@ -120,3 +120,11 @@ def test_published_messages_parse_back_to_the_validated_events(spark, folder):
     published = parse_events(reports.publish_events(spark, folder), keep=["payload_id"])
     validated = reports.validate_events(spark, folder).withColumn("fare_amount", F.col("fare_amount").cast("float"))
     assert diff(spark_rows(published.select("payload_id", *fields)), spark_rows(validated.select("payload_id", *fields))) == ""
+
+
+def test_typed_decode_gives_a_struct_for_every_message(spark, data_root):
+    for name in ("sf0.01", "odd"):
+        tables = f"{data_root}/{name}"
+        decoded = reports.json_decode_typed(spark, tables)
+        assert decoded.where(F.col("ride").isNull()).count() == 0
+        assert decoded.count() == spark.read.parquet(f"{tables}/ride_messages.parquet").count()
