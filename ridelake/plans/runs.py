@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ridelake.functions.schema import FACT_SCHEMA, RIDE_FIELDS, STORED_RIDE_COLUMNS
 from ridelake.plans import daily
-from ridelake.plans.reports import FRESH_REVENUE_SQL, LATE_RIDES_AUDIT_SQL, RUN_DATE
+from ridelake.plans.reports import EVENT_DATE_SQL_EXPR, FRESH_REVENUE_SQL, LATE_RIDES_AUDIT_SQL, RUN_DATE
 from ridelake.sinks import archive as archive_sink
 from ridelake.sinks.fact_table import read_rejects, rejects_schema, write_ride_batch
 from ridelake.sinks.layout import compact_partitions, layout_order_stats, write_time_ordered
@@ -419,11 +419,7 @@ SKIP_EMPTY_RESULT_SQL = _MART_SQL
 REVENUE_BACKFILL_SQL = _upserted_sql(_fresh_sql("calc_date BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'"))
 LATE_DATE_RERUN_SQL = _upserted_sql(_fresh_sql(f"calc_date IN ({_late_dates_sql()})"))
 
-_EVENT_DATE = (
-    "CASE WHEN regexp_full_match(substr(event_timestamp, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
-    "AND substr(event_timestamp, 1, 4) <> '0000' "
-    "THEN CAST(try_strptime(substr(event_timestamp, 1, 10), '%Y-%m-%d') AS DATE) END"
-)
+_EVENT_DATE = EVENT_DATE_SQL_EXPR
 TIME_ORDERED_LAYOUT_SQL = (
     f"SELECT {_EVENT_DATE} AS event_date, count(*) AS rows, CAST(0 AS BIGINT) AS out_of_order "
     f"FROM realtime_rides GROUP BY {_EVENT_DATE}"
