@@ -76,8 +76,18 @@ def read_archive_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_file_stats(spark: SparkSession, path: str, max_lines: int = DEFAULT_MAX_LINES) -> DataFrame:
-    """One row describing the archive: lines, non-empty files, the largest file, cap held."""
-    per_file = read_archive_lines(spark, path).groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
+    """One row describing the archive: lines, non-empty files, the largest file, cap held.
+
+    Only counts are needed, so Spark's line reader is used: archive lines hold no CR or
+    LF of their own, and a byte-order mark it drops changes no count.
+    """
+    per_file = (
+        spark.read.schema(ARCHIVE_SCHEMA)
+        .text(path)
+        .select(F.col("_metadata.file_path").alias("file"))
+        .groupBy("file")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
     return per_file.agg(
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("total_lines"),
         F.count(F.lit(1)).cast("bigint").alias("files"),
