@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridelake.functions.schema import RIDE_FIELDS, RIDE_SCHEMA
 
@@ -29,22 +30,46 @@ def is_valid_utf8(value: Column | str = "value") -> Column:
     return F.is_valid_utf8(_col(value).cast("string"))
 
 
-def _null_ride() -> Column:
-    return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RIDE_SCHEMA.fields])
+def holds_one_value(text: Column, options: dict[str, str] | None = None) -> Column:
+    """True when the text is exactly one JSON value, white space around it aside.
+
+    Spark's parser stops after the first value. So the text is parsed as the only element of an
+    array and as the only field of an object: what follows the value can end one of them early,
+    but not both.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", options or {})
+    fields = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", options or {})
+    return F.coalesce((F.size(items) == 1) & (F.size(fields) == 1), F.lit(False))
 
 
 def json_decode_typed(value: Column | str = "value") -> Column:
     """Parse a message against the fixed six-field ride schema, permissively.
 
     Fields that are missing or do not fit become null; a value that is not one JSON
-    object (empty, truncated, null, an array or a scalar, or led by a byte-order mark)
-    gives a struct whose six fields are all null. The struct itself is never null.
-    Keys match case-sensitively, the last of repeated keys wins, single quotes are
-    accepted, string fields take numbers as their JSON text, integer fields take only
+    object (empty, truncated, null, an array or a scalar, led by a byte-order mark or
+    followed by anything) gives a struct whose six fields are all null. The struct itself is
+    never null. Keys match case-sensitively, the last of repeated keys wins, single quotes are
+    accepted, string fields take strings and numbers as their JSON text, integer fields take only
     JSON integers within 32 bits, and the fare takes JSON numbers rounded to 32 bits.
     """
-    parsed = F.from_json(decode_payload(value), RIDE_SCHEMA)
-    return F.coalesce(parsed, _null_ride())
+    text = decode_payload(value)
+    # A variant holds a value of any kind, so a later key replaces an earlier one even if it doesn't fit.
+    fields = F.from_json(text, ", ".join(f"{name} variant" for name in RIDE_FIELDS))
+    usable = F.btrim(text, F.lit(" \t\r\n")).startswith("{") & holds_one_value(text)
+
+    def typed(field: T.StructField) -> Column:
+        held = fields[field.name]
+        kind = F.schema_of_variant(held)
+        number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+        if isinstance(field.dataType, T.StringType):
+            taken = F.when(number | (kind == "STRING"), F.try_variant_get(held, "$", "string"))
+        elif isinstance(field.dataType, T.IntegerType):
+            taken = F.when(kind == "BIGINT", F.try_variant_get(held, "$", "int"))
+        else:
+            taken = F.when(number, F.try_variant_get(held, "$", "double").cast(field.dataType))
+        return F.when(usable, taken).alias(field.name)
+
+    return F.struct(*[typed(f) for f in RIDE_SCHEMA.fields])
 
 
 def json_encode(struct_fields: list[str] | None = None, fare: str = "fare_amount") -> Column:
@@ -64,36 +89,22 @@ def json_encode(struct_fields: list[str] | None = None, fare: str = "fare_amount
 
 
 def json_decode_schemaless(line: Column | str = "line") -> Column:
-    """Parse any JSON value with no schema, as a VARIANT; null when the text is not JSON.
+    """``json_type`` and ``keys`` of any JSON value, with no schema; both null for other text.
 
-    Accepts standard JSON plus the literals NaN, Infinity and -Infinity that Python's
-    JSON writer emits; refuses single-quoted text. The parser stops after the first
-    value, so the line is parsed as the only element of an array: text after the value
-    makes the array invalid, and a second value shows up as a second element.
+    The type is object, array, string, number, boolean or null; keys are an object's distinct
+    top-level keys, sorted by code point. Accepts standard JSON plus the literals NaN, Infinity and
+    -Infinity that Python's JSON writer emits; refuses single-quoted text.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), _col(line), F.lit("]")), "variant", {"allowSingleQuotes": "false"})
-    first = F.variant_get(wrapped, "$[0]", "variant")
-    return F.when(F.variant_get(wrapped, "$[1]", "variant").isNull(), first)
-
-
-def json_type(variant: Column) -> Column:
-    """Top-level kind of a VARIANT: object, array, string, number, boolean or null."""
-    kind = F.schema_of_variant(variant)
-    return (
-        F.when(variant.isNull(), F.lit(None).cast("string"))
-        .when(kind.startswith("OBJECT"), F.lit("object"))
-        .when(kind.startswith("ARRAY"), F.lit("array"))
-        .when(kind == "STRING", F.lit("string"))
-        .when(kind == "BOOLEAN", F.lit("boolean"))
-        .when(kind == "VOID", F.lit("null"))
-        .otherwise(F.lit("number"))
+    text, strict = _col(line), {"allowSingleQuotes": "false"}
+    first = F.substring(F.ltrim(F.translate(text, "\t\r\n", "   ")), 1, 1)
+    kind = (
+        F.when(first == "{", "object").when(first == "[", "array").when(first == '"', "string")
+        .when(first.isin("t", "f"), "boolean").when(first == "n", "null")
+        .when(text.rlike(r"^\s*(-?[0-9]|-?Infinity\s*\z|NaN\s*\z)"), "number")
     )
-
-
-def object_keys(variant: Column) -> Column:
-    """Distinct top-level keys of a VARIANT object sorted by code point; null for other kinds."""
-    as_map = F.try_variant_get(variant, "$", "map<string,variant>")
-    return F.array_sort(F.array_distinct(F.map_keys(as_map)))
+    valid = F.when(holds_one_value(text, strict), kind)
+    keys = F.array_sort(F.array_distinct(F.map_keys(F.from_json(text, "map<string,string>", strict))))
+    return F.struct(valid.alias("json_type"), F.when(valid == "object", keys).alias("keys"))
 
 
 def archive_line(value: Column | str = "value") -> Column:
