@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.schema import MART_COLUMNS, MART_KEY, MART_PARTITION
-from ridelake.operators.sets import bounded_values
+from ridelake.operators.sets import in_dates
 
 
 class KeyViolation(ValueError):
@@ -54,16 +54,11 @@ def merged_partitions(mart: DataFrame, new_rows: DataFrame, key: list[str] | Non
 
     Old rows of those dates whose key is not among the new rows stay as they were;
     keys in the new rows take the new measures. Dates the new rows do not touch are
-    not read or returned, so writing this frame with dynamic partition overwrite
-    rewrites only the touched dates. A bounded list of touched dates is applied as an
-    ``IN`` filter, so a mart partitioned by ``calc_date`` is read only for those dates.
+    not returned, so writing this frame with dynamic partition overwrite rewrites only
+    the touched dates. A mart partitioned by ``calc_date`` is read only between the first
+    and the last of them.
     """
     key = key or MART_KEY
-    days = bounded_values(new_rows, MART_PARTITION)
-    if days is not None:
-        old = mart.select(*MART_COLUMNS).where(F.col(MART_PARTITION).isin(days))
-    else:
-        touched = new_rows.select(MART_PARTITION).distinct()
-        old = mart.select(*MART_COLUMNS).join(touched, MART_PARTITION, "left_semi")
+    old = in_dates(mart.select(*MART_COLUMNS), MART_PARTITION, new_rows.select(MART_PARTITION))
     kept = old.join(new_rows.select(*key), key, "left_anti")
     return kept.unionByName(new_rows.select(*MART_COLUMNS))

@@ -21,7 +21,7 @@ from ridelake.functions.money import (
     narrow_count,
 )
 from ridelake.functions.schema import COMPLETED, MONEY
-from ridelake.operators.sets import bounded_values
+from ridelake.operators.sets import in_dates
 
 
 def is_completed() -> Column:
@@ -110,17 +110,12 @@ def daily_driver_revenue_float32(rides: DataFrame, day: dt.date | str) -> DataFr
 def revenue_by_driver_day(rides: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """The daily figure for every event date at once, keyed by (driver_id, calc_date).
 
-    ``dates`` (one ``calc_date`` column) restricts the result to those dates. A date
-    set of bounded size becomes an ``IN`` filter, which prunes the partitions of a
-    stored fact table and needs no join; a larger one is applied with a semi join.
+    ``dates`` (one ``calc_date`` column) restricts the result to those dates. Their range is
+    a filter, which prunes the partitions of a stored fact table; a semi join does the rest.
     """
     q = qualifying_rides(rides)
     if dates is not None:
-        days = bounded_values(dates, "calc_date")
-        if days is not None:
-            q = q.where(F.col("event_date").isin(days))
-        else:
-            q = q.join(dates.select(F.col("calc_date").alias("event_date")).distinct(), "event_date", "left_semi")
+        q = in_dates(q, "event_date", dates.select(F.col("calc_date").alias("event_date")))
     return q.groupBy("driver_id", F.col("event_date").alias("calc_date")).agg(
         narrow_count(F.count(F.lit(1))).alias("total_rides"),
         exact_revenue("fare_amount").alias("total_revenue"),

@@ -1,20 +1,16 @@
-"""Small value sets taken to the driver only with a proven bound on their size."""
+"""Restricting rows to a set of dates held in another frame."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most values (dates) a set may hold to be applied as a literal IN list.
-VALUE_LIST_LIMIT = 10_000
 
+def in_dates(rows: DataFrame, column: str, dates: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is among the dates in the column of that name in ``dates``.
 
-def bounded_values(df: DataFrame, column: str, limit: int = VALUE_LIST_LIMIT) -> list | None:
-    """The distinct non-null values of ``column`` if there are at most ``limit``, else None.
-
-    At most ``limit + 1`` values ever reach the driver, so the size is bounded before
-    anything is collected. Applied as ``isin`` filters, such lists prune the partitions
-    of a table partitioned by that column, which a join would not.
+    The first and the last date are found by a subquery when the plan runs, and prune the
+    partitions of a table partitioned by that column.
     """
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
-    return None if len(rows) > limit else [r[0] for r in rows]
+    first, last = (dates.agg(end(column)).scalar() for end in (F.min, F.max))
+    return rows.where(F.col(column).between(first, last)).join(dates.distinct(), column, "left_semi")
