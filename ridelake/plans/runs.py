@@ -11,16 +11,15 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ridelake.functions.schema import FACT_SCHEMA, RIDE_FIELDS, STORED_RIDE_COLUMNS
+from ridelake.functions.schema import RIDE_FIELDS, STORED_RIDE_COLUMNS
 from ridelake.plans import daily
 from ridelake.plans.reports import EVENT_DATE_SQL_EXPR, FRESH_REVENUE_SQL, LATE_RIDES_AUDIT_SQL, RUN_DATE
 from ridelake.sinks import archive as archive_sink
-from ridelake.sinks.fact_table import read_rejects, rejects_schema, write_ride_batch
+from ridelake.sinks.fact_table import read_rejects, write_ride_batch
 from ridelake.sinks.layout import compact_partitions, layout_order_stats, write_time_ordered
 from ridelake.sinks.mart import load_mart
 from ridelake.sinks.mart import upsert_revenue as upsert_into_mart
@@ -56,19 +55,12 @@ REJECT_TRACE = ["msg_partition", "msg_offset"]
 MART_RESULT_COLUMNS = ["driver_id", "calc_date", "total_rides", "total_revenue"]
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str, reader=None) -> DataFrame:
-    try:
-        return reader(spark, path) if reader else spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _fact(spark: SparkSession, path: str) -> DataFrame:
-    return _read_or_empty(spark, path, FACT_SCHEMA, read_fact_table)
+    return read_fact_table(spark, path)
 
 
 def _rejects(spark: SparkSession, path: str, extra: list[str]) -> DataFrame:
-    return _read_or_empty(spark, path, rejects_schema(extra), lambda s, p: read_rejects(s, p, extra))
+    return read_rejects(spark, path, extra)
 
 
 def _stage_mart(spark: SparkSession, tables_dir: str, label: str) -> str:
@@ -234,8 +226,18 @@ def intake_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streams ----------------------------------------------------------------------------
 
 
+def _stream_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A pattern that only the table's own path matches, be it one file or a folder of files.
+
+    A stream can't start from a path to a single file, but from a pattern it can. Since a pattern
+    without a match would be an empty stream, the table is looked up first.
+    """
+    read_table(spark, tables_dir, name)
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return message_file_stream(spark, tables_dir, file_glob="ride_messages.parquet")
+    return message_file_stream(spark, _stream_path(spark, tables_dir, "ride_messages"))
 
 
 def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,6 +294,8 @@ def stream_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         _run_ingest(spark, tables_dir, work, after_write=_crash_once)
     except (StreamingQueryException, SimulatedCrash) as err:
+        if SimulatedCrash.__name__ not in str(err):
+            raise
         log.info("ingest stopped as planned: %s", str(err).splitlines()[0])
     _run_ingest(spark, tables_dir, work)
     _run_ingest(spark, tables_dir, work)
@@ -374,7 +378,7 @@ def intake_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = IntakePaths.under(work)
     for _ in range(2):
         query = start_intake(
-            payload_file_stream(spark, tables_dir, file_glob="ride_payloads.parquet"),
+            payload_file_stream(spark, _stream_path(spark, tables_dir, "ride_payloads")),
             paths,
             f"{work}/checkpoint",
             trigger=AVAILABLE_NOW,

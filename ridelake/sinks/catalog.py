@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from ridelake.functions.schema import FACT_PARTITIONS, FACT_SCHEMA, MART_PARTITION, MART_SCHEMA, ddl
+from ridelake.sinks.fact_table import ensure_partitioned
 
 
 def _quote_path(path: str) -> str:
@@ -40,6 +41,14 @@ def ensure_tables(
     fact_name: str = "realtime_rides",
     mart_name: str = "driver_daily_revenue",
 ) -> None:
-    """Create both tables if absent. Running it again changes nothing."""
+    """Create both tables if absent, and register the partitions written so far.
+
+    Jobs write by path, so run this after them to read new partitions by table name.
+    """
+    ensure_partitioned(spark, FACT_SCHEMA, FACT_PARTITIONS, fact_path)
+    ensure_partitioned(spark, MART_SCHEMA, [MART_PARTITION], mart_path)
     ensure_fact_table(spark, fact_name, fact_path)
     ensure_mart_table(spark, mart_name, mart_path)
+    for name in (fact_name, mart_name):
+        spark.catalog.recoverPartitions(name)
+        spark.catalog.refreshTable(name)

@@ -20,8 +20,9 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ridelake.functions.schema import FACT_COLUMNS, FACT_PARTITIONS, RIDE_FIELDS
+from ridelake.functions.schema import FACT_COLUMNS, FACT_PARTITIONS, FACT_SCHEMA, RIDE_FIELDS
 from ridelake.operators.checks import rejected_rows, stored_rows, with_checks
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,17 @@ class CheckpointMismatch(RuntimeError):
     """The fact table was written by a stream with another checkpoint."""
 
 
+def bound_checkpoint(spark: SparkSession, table_path: str) -> str | None:
+    """The checkpoint of the stream that writes the table, if one does."""
+    try:
+        row = spark.read.text(f"{table_path.rstrip('/')}/{BINDING_DIR}").first()
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
+    return row and row["value"]
+
+
 def bind_checkpoint(spark: SparkSession, table_path: str, checkpoint: str) -> None:
     """Bind ``table_path`` to ``checkpoint`` on first use; refuse any other checkpoint later.
 
@@ -40,15 +52,10 @@ def bind_checkpoint(spark: SparkSession, table_path: str, checkpoint: str) -> No
     readers skip.
     """
     marker = f"{table_path.rstrip('/')}/{BINDING_DIR}"
-    try:
-        bound = [r.value for r in spark.read.text(marker).limit(1).collect()]
-    except AnalysisException:
-        bound = []
-    if bound:
-        if bound[0] != checkpoint:
-            raise CheckpointMismatch(
-                f"{table_path} is bound to checkpoint {bound[0]!r}, not {checkpoint!r}"
-            )
+    bound = bound_checkpoint(spark, table_path)
+    if bound is not None:
+        if bound != checkpoint:
+            raise CheckpointMismatch(f"{table_path} is bound to checkpoint {bound!r}, not {checkpoint!r}")
         return
     spark.createDataFrame([(checkpoint,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
 
@@ -59,6 +66,44 @@ class BatchWrite:
     empty: bool
 
 
+def overwrite_batch(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write ``rows`` as all that the table at ``path`` holds of a batch, even if there are none."""
+    rows.drop("batch_id").write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+
+
+def ensure_partitioned(spark: SparkSession, schema: StructType | str, partitions: list[str], path: str) -> None:
+    """An empty table at ``path`` if there is nothing yet, so that readers find one."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partitions).parquet(path)
+
+
+def is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def _batch_dates(spark: SparkSession, path: str, batch_id: int) -> set[str]:
+    """Date folders that hold the batch already; only a rewritten batch has any."""
+    root = path.rstrip("/")
+    folders = f"{root}/event_date=*/batch_id={int(batch_id)}"
+    try:
+        held = spark.read.schema(FACT_SCHEMA).option("basePath", root).parquet(folders)
+    except AnalysisException as error:
+        if is_missing(error):
+            return set()
+        raise
+    return _dates(held)
+
+
+def _dates(rows: DataFrame) -> set[str]:
+    return {r[0] for r in rows.select(F.col("event_date").cast("string")).distinct().collect()}
+
+
+def _empty_dates(spark: SparkSession, path: str, batch_id: int, earlier: set[str], stored: DataFrame) -> None:
+    """Replace the batch's rows by none on dates that its new rows lack."""
+    nothing = spark.createDataFrame([], FACT_SCHEMA).drop(*FACT_PARTITIONS)
+    for date in sorted(earlier - _dates(stored)):
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/event_date={date}/batch_id={int(batch_id)}")
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str], fmt: str = "parquet") -> None:
     (
         df.write.mode("overwrite")
@@ -80,26 +125,31 @@ def write_ride_batch(
 
     Columns other than the six ride fields (for example ``msg_partition`` and
     ``msg_offset``) are kept in the rejects so that a refused message can be traced.
-    An empty batch writes nothing. A write error propagates, so a streaming batch
-    fails and is replayed rather than committed without its rows.
+    Whatever the batch id held before is replaced, also dates that the new rows lack; an
+    empty batch leaves none. A write error propagates, so a streaming batch fails and is
+    replayed rather than committed without its rows.
     """
+    spark = rides.sparkSession
     extra = [c for c in rides.columns if c not in RIDE_FIELDS and c not in ("event_date", "batch_id")]
     checked = with_checks(rides).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
     if cache:
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if checked.isEmpty():
-            log.info("batch %s is empty; nothing written", batch_id)
-            return BatchWrite(int(batch_id), True)
+        ensure_partitioned(spark, FACT_SCHEMA, FACT_PARTITIONS, fact_path)
+        empty = checked.isEmpty()
         stored = stored_rows(checked).select(*FACT_COLUMNS)
         # Sorted by timestamp text inside each partition's files, so Parquet min/max
         # statistics let time-range reads skip files; the writer sorts by the partition
         # columns anyway, so this only extends that sort.
-        stored = stored.sortWithinPartitions(*FACT_PARTITIONS, "event_timestamp")
+        # Rebalanced by date first: small dates get one file each, large ones are split over tasks.
+        stored = stored.hint("rebalance", "event_date").sortWithinPartitions(*FACT_PARTITIONS, "event_timestamp")
+        earlier = _batch_dates(spark, fact_path, batch_id)
         _overwrite_partitions(stored, fact_path, FACT_PARTITIONS)
+        if earlier:
+            _empty_dates(spark, fact_path, batch_id, earlier, stored)
         rejects = rejected_rows(checked).select(*extra, *RIDE_FIELDS, "reasons", "batch_id")
-        _overwrite_partitions(rejects, rejects_path, ["batch_id"])
-        return BatchWrite(int(batch_id), False)
+        overwrite_batch(rejects, rejects_path, batch_id)
+        return BatchWrite(int(batch_id), empty)
     finally:
         if cache:
             checked.unpersist()

@@ -48,10 +48,10 @@ def ensure_mart(spark: SparkSession, path: str, table: str | None = None) -> Non
 
 
 def write_mart_partitions(rows: DataFrame, path: str) -> None:
-    """Replace the mart partitions present in ``rows``; one file per date."""
+    """Replace the mart partitions present in ``rows``; small dates get one file, large ones several."""
     (
         rows.select(*MART_COLUMNS)
-        .repartition(MART_PARTITION)
+        .hint("rebalance", MART_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MART_PARTITION)
@@ -82,6 +82,6 @@ def upsert_revenue(spark: SparkSession, mart_path: str, new_rows: DataFrame, lab
 def load_mart(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Store mart rows as a fresh partitioned mart at ``path`` (initial load or copy)."""
     check_keys(rows)
-    rows.select(*MART_COLUMNS).repartition(MART_PARTITION).write.mode("overwrite").partitionBy(
+    rows.select(*MART_COLUMNS).hint("rebalance", MART_PARTITION).write.mode("overwrite").partitionBy(
         MART_PARTITION
     ).parquet(path)

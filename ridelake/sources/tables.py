@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.functions.schema import FACT_COLUMNS, FACT_SCHEMA, MART_SCHEMA
 
@@ -45,7 +46,8 @@ def read_fact_dates(spark: SparkSession, path: str, days: list[dt.date]) -> Data
     A streaming fact table gains a ``batch_id`` folder per micro-batch, so reading the
     whole table path would first list every partition of every date. A brace glob over
     the wanted ``event_date`` folders, with ``basePath`` set so the partition columns
-    are kept, lists just those. Dates without a folder contribute no rows.
+    are kept, lists just those. Dates without a folder contribute no rows; a missing
+    table is an error.
     """
     if not days:
         return spark.createDataFrame([], FACT_SCHEMA)
@@ -56,7 +58,7 @@ def read_fact_dates(spark: SparkSession, path: str, days: list[dt.date]) -> Data
             spark.read.schema(FACT_SCHEMA).option("basePath", root).parquet(pattern).select(*FACT_COLUMNS)
         )
     except AnalysisException:
-        return spark.createDataFrame([], FACT_SCHEMA)
+        return read_fact_table(spark, root).where(F.lit(False))
 
 
 def read_jdbc_rides(

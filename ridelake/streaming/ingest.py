@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators.parsing import parse_and_clean
 from ridelake.sinks.archive import read_archive_text
-from ridelake.sinks.fact_table import bind_checkpoint, write_ride_batch
+from ridelake.sinks.fact_table import bind_checkpoint, bound_checkpoint, write_ride_batch
 from ridelake.streaming import apply_trigger
 
 TRACE_COLUMNS = ("msg_partition", "msg_offset")
@@ -64,18 +64,21 @@ def start_ingest(
     return apply_trigger(writer, trigger).start()
 
 
-def ingest_batch(messages: DataFrame, fact_path: str, rejects_path: str, batch_id: int = 0) -> None:
+def ingest_batch(messages: DataFrame, fact_path: str, rejects_path: str, batch_id: int) -> None:
     """Bulk-load messages (a batch frame) with the stream's parsing, cleaning and checks.
 
-    Loading again under the same ``batch_id`` replaces the earlier load. The frame is
+    Loading again under the same ``batch_id`` replaces the earlier load. Streams number their
+    batches from 0, so a load into a stream's table needs a negative id. The frame is
     not cached: at scale the two passes (stored rows, rejects) re-read the input
     rather than hold it all in executor memory.
     """
+    if batch_id >= 0 and bound_checkpoint(messages.sparkSession, fact_path) is not None:
+        raise ValueError(f"{fact_path} is written by a stream: batch id {batch_id} could be one of its own; use a negative id")
     keep = [c for c in TRACE_COLUMNS if c in messages.columns]
     write_ride_batch(parse_and_clean(messages, keep=keep), batch_id, fact_path, rejects_path, cache=False)
 
 
-def replay_archive(spark, archive_path: str, fact_path: str, rejects_path: str, batch_id: int = 0) -> None:
+def replay_archive(spark, archive_path: str, fact_path: str, rejects_path: str, batch_id: int) -> None:
     """Rebuild fact rows from the raw JSON Lines archive, with the ingest's own rules.
 
     Each archived line is taken as one message value. For recovery or reprocessing:

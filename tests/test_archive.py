@@ -69,9 +69,9 @@ def test_replaying_the_archive_rebuilds_the_fact_rows(spark, data_root, work):
 
     messages = spark.read.parquet(f"{data_root}/odd/ride_messages.parquet")
     write_archive(messages, f"{work}/archive")
-    replay_archive(spark, f"{work}/archive", f"{work}/replayed", f"{work}/replayed_rejects")
-    replay_archive(spark, f"{work}/archive", f"{work}/replayed", f"{work}/replayed_rejects")
-    ingest_batch(messages, f"{work}/direct", f"{work}/direct_rejects")
+    replay_archive(spark, f"{work}/archive", f"{work}/replayed", f"{work}/replayed_rejects", batch_id=0)
+    replay_archive(spark, f"{work}/archive", f"{work}/replayed", f"{work}/replayed_rejects", batch_id=0)
+    ingest_batch(messages, f"{work}/direct", f"{work}/direct_rejects", batch_id=0)
     assert diff(spark_rows(read_fact_table(spark, f"{work}/replayed")),
                 spark_rows(read_fact_table(spark, f"{work}/direct"))) == ""
     six = ["ride_id", "driver_id", "client_id", "status", "fare_amount", "event_timestamp", "reasons"]
