@@ -27,6 +27,7 @@ MINIMA = BANDS * BAND_MINIMA
 #: Equal minima below which a pair is not looked at: six standard errors under 75%.
 LEAST_EQUAL_MINIMA = 67
 CELL_SETS = 1000
+FILTER_BITS = 1 << 23
 _FACTORS = ODD[100 : 100 + MINIMA, None].astype(np.uint32)
 _TERMS = (ODD[300 : 300 + MINIMA, None] >> U64(32)).astype(np.uint32)
 
@@ -55,7 +56,7 @@ def signature(shingles: np.ndarray) -> bytes:
         values = _FACTORS * keys[i : i + 512]
         values += _TERMS
         np.minimum(lowest, values.min(axis=1), out=lowest)
-    return lowest.tobytes()
+    return (lowest >> np.uint32(16)).astype(np.uint16).tobytes()  # half of each is enough to compare
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,10 +82,31 @@ def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[linked, ["a", "b"]]
 
 
+def _likely(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All wanted documents and some others, so that few texts are moved to join the two.
+
+    A bitmap of fixed size marks the hashes of wanted ids. The more there are, the more others pass.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    marked = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in marked.collect():
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    bits = bits.ravel()
+
+    def is_marked(places: pd.Series) -> pd.Series:
+        at = places.fillna(1).to_numpy(np.int64) - 1
+        return pd.Series((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return documents.where(F.pandas_udf(is_marked, "boolean")(place))
+
+
 def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) of document ids whose full shingle sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    texts = _likely(documents.select("doc_id", "text"), wanted).join(wanted, "doc_id", "left_semi")
     with_b = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     both = with_b.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     return both.select("a", "b", "text_a", "text_b").mapInPandas(_confirm, "a long, b long")
@@ -97,7 +119,7 @@ def _cross_pairs(partners: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
         for batch in batches:
             found = [np.zeros((3, 0), np.int64)]
             for nodes, labels, signatures in zip(batch["nodes"], batch["labels"], batch["signatures"]):
-                minima = np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, MINIMA)
+                minima = np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, MINIMA)
                 for i in range(len(nodes)):
                     others = np.flatnonzero(labels != labels[i])
                     equal = (minima[others] == minima[i]).sum(axis=1)
@@ -123,7 +145,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     sets = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("signature").alias("signature")
     )
-    width = 4 * BAND_MINIMA
+    width = 2 * BAND_MINIMA
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(BANDS)])
     buckets = sets.select("node", F.explode(bands).alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
