@@ -24,8 +24,8 @@ SHINGLE_WORDS, LEAST_SIMILARITY = 5, 75  # percent
 #: 32 bands of 4 minima miss one pair in 190,000 at a similarity of 75%, and fewer above.
 BANDS, BAND_MINIMA = 32, 4
 MINIMA = BANDS * BAND_MINIMA
-#: Equal minima below which a pair is not looked at: six standard errors under 75%.
-LEAST_EQUAL_MINIMA = 67
+#: Equal minima below which a pair is not looked at: 4.5 standard errors under 75%.
+LEAST_EQUAL_MINIMA = 74
 CELL_SETS = 1000
 FILTER_BITS = 1 << 23
 _FACTORS = ODD[100 : 100 + MINIMA, None].astype(np.uint32)
@@ -118,12 +118,15 @@ def _cross_pairs(partners: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [np.zeros((3, 0), np.int64)]
-            for nodes, labels, signatures in zip(batch["nodes"], batch["labels"], batch["signatures"]):
+            for band, nodes, labels, signatures in zip(batch["band"], batch["nodes"], batch["labels"], batch["signatures"]):
                 minima = np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, MINIMA)
                 for i in range(len(nodes)):
                     others = np.flatnonzero(labels != labels[i])
-                    equal = (minima[others] == minima[i]).sum(axis=1)
-                    alike = equal >= LEAST_EQUAL_MINIMA
+                    same = minima[others] == minima[i]
+                    equal = same.sum(axis=1)
+                    # A pair that shares several buckets is looked at in the first of them.
+                    first = same.reshape(-1, BANDS, BAND_MINIMA).all(axis=2).argmax(axis=1)
+                    alike = (equal >= LEAST_EQUAL_MINIMA) & (first == band)
                     best = others[alike][np.argsort(-equal[alike], kind="stable")[:partners]]
                     pair = np.minimum(nodes[best], nodes[i]), np.maximum(nodes[best], nodes[i])
                     found.append(np.stack([*pair, np.full(len(best), alike.sum() > partners)]))
@@ -147,14 +150,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
     width = 2 * BAND_MINIMA
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(BANDS)])
-    buckets = sets.select("node", F.explode(bands).alias("bucket"))
+    buckets = sets.select("node", F.posexplode(bands).alias("band", "bucket"))
     crowded = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     members = materialize(buckets.join(crowded, "bucket"))
 
     tested = materialize(members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
     links = materialize(_confirmed(tested, documents))
     labels = connected_components(links)
-    partners = 16
+    partners = 1  # one link joins two components, so most pairs never need a look
     while True:
         pairs = _across_components(members, labels, sets, partners)
         open_cells = not pairs.where("more").isEmpty()
@@ -165,7 +168,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
             labels = connected_components(links)
         if not open_cells:
             break
-        partners *= 8
+        partners *= 16
 
     component = F.coalesce("component", "node")
     by_set = sets.select("set_id", "node").join(labels, "node", "left").select("set_id", component.alias("component_id"))
@@ -178,19 +181,19 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 def _across_components(members: DataFrame, labels: DataFrame, sets: DataFrame, partners: int) -> DataFrame:
     """Pairs (a, b) that share a bucket but no component; ``more`` tells that a set has further ones."""
     labelled = members.join(labels, members["node"] == labels["node"], "left").select(
-        "bucket", "n", members["node"], F.coalesce("component", members["node"]).alias("label")
+        "bucket", "band", "n", members["node"], F.coalesce("component", members["node"]).alias("label")
     )
     mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     tiles = F.ceil(F.col("n") / CELL_SETS).cast("int")
     tile = F.pmod(F.xxhash64("node"), tiles).cast("int")
     other = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other")  # every tile meets every other
-    placed = labelled.join(mixed.select("bucket"), "bucket").select("bucket", "node", "label", tile.alias("tile"), other)
-    cells = placed.select("bucket", "node", "label", F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y"))
+    placed = labelled.join(mixed.select("bucket"), "bucket").select("bucket", "band", "node", "label", tile.alias("tile"), other)
+    cells = placed.select("bucket", "band", "node", "label", F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y"))
     # A cell holds two tiles at most, so its lists are short.
-    listed = cells.distinct().join(sets.select("node", "signature"), "node").groupBy("bucket", "x", "y").agg(
+    listed = cells.distinct().join(sets.select("node", "signature"), "node").groupBy("bucket", "band", "x", "y").agg(
         F.collect_list("node").alias("nodes"), F.collect_list("label").alias("labels"), F.collect_list("signature").alias("signatures")
     )
-    return materialize(listed.select("nodes", "labels", "signatures").mapInPandas(_cross_pairs(partners), "a long, b long, more boolean"))
+    return materialize(listed.select("band", "nodes", "labels", "signatures").mapInPandas(_cross_pairs(partners), "a long, b long, more boolean"))
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
