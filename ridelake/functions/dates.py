@@ -17,6 +17,10 @@ _MICROS_PER_HOUR = 3_600_000_000
 # Strict shape of the date prefix: four, two and two ASCII digits with hyphens.
 _DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+# What follows the date: a separator and a time of day; and the digits of its fraction, if any.
+_TIME_OF_DAY = r"^[0-9-]{10}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_FRACTION = r"^[0-9-]{10}[T ][0-9:]{8}\.([0-9]+)"
+
 
 def event_date(timestamp_text: Column | str) -> Column:
     """Calendar date of a ride, from the first ten characters of its timestamp text.
@@ -32,6 +36,23 @@ def event_date(timestamp_text: Column | str) -> Column:
     return F.when(well_formed, F.try_to_date(head, "yyyy-MM-dd"))
 
 
+def event_time(timestamp_text: Column | str) -> Column:
+    """Instant of a ride, from its timestamp text as written and taken as UTC, to the microsecond.
+
+    Needs a valid event date, ``T`` or one space, and a real ``HH:mm:ss``; a fraction may follow.
+    What comes after that is ignored, zones included. Other texts give null.
+    """
+    ts = F.col(timestamp_text) if isinstance(timestamp_text, str) else timestamp_text
+    day = F.unix_date(event_date(ts)).cast("long") * F.lit(_MICROS_PER_DAY)
+
+    def number(first: int) -> Column:
+        return F.substring(ts, first, 2).cast("long")
+
+    seconds = (number(12) * 60 + number(15)) * 60 + number(18)
+    fraction = F.rpad(F.substring(F.regexp_extract(ts, _FRACTION, 1), 1, 6), 6, "0").cast("long")
+    return F.when(ts.rlike(_TIME_OF_DAY), F.timestamp_micros(day + seconds * 1_000_000 + fraction))
+
+
 def with_event_date(rides, source: str = "event_timestamp"):
     """Add ``event_date`` unless the frame already carries it (a stored fact table does).
 

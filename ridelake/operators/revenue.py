@@ -71,6 +71,18 @@ def revenue_per_driver(rides: DataFrame) -> DataFrame:
     )
 
 
+def monthly_driver_revenue(mart: DataFrame) -> DataFrame:
+    """Rides and exact revenue per driver and calendar month, from rows of the mart.
+
+    ``month`` is the month's first day. A null figure is left out of its sum, and a month with
+    no figure at all has a null sum. A month without rows gives no row.
+    """
+    month = F.trunc("calc_date", "month").alias("month")
+    return mart.groupBy("driver_id", month).agg(
+        F.sum("total_rides").alias("total_rides"), F.sum("total_revenue").alias("total_revenue")
+    )
+
+
 def daily_driver_revenue(rides: DataFrame, day: dt.date | str) -> DataFrame:
     """Completed rides and exact revenue per driver for one event date, stamped with it.
 

@@ -194,6 +194,17 @@ def archive_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.archive_key_profile(json_decode_schemaless(spark, tables_dir))
 
 
+def driver_revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly rides and revenue per driver, over the mart and the earlier months moved out of it."""
+    current, earlier = (read_table(spark, tables_dir, t) for t in ("driver_daily_revenue", "driver_revenue_history"))
+    return revenue.monthly_driver_revenue(current.unionByName(earlier))
+
+
+def current_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest known status of each ride, to see which are open, completed or cancelled."""
+    return audits.current_rides(_rides(spark, tables_dir))
+
+
 # Intake -----------------------------------------------------------------------------
 
 
@@ -304,3 +315,20 @@ MART_DRIFT_SQL = (
     "WHERE s.driver_id IS NULL OR f.driver_id IS NULL "
     "OR s.total_rides IS DISTINCT FROM f.total_rides OR s.total_revenue IS DISTINCT FROM f.total_revenue"
 )
+DRIVER_REVENUE_ROLLUP_SQL = (
+    "SELECT driver_id, CAST(date_trunc('month', calc_date) AS DATE) AS month, "
+    "CAST(sum(total_rides) AS BIGINT) AS total_rides, sum(total_revenue) AS total_revenue FROM ("
+    "SELECT driver_id, calc_date, total_rides, total_revenue FROM driver_daily_revenue UNION ALL "
+    "SELECT driver_id, calc_date, total_rides, total_revenue FROM driver_revenue_history) GROUP BY ALL"
+)
+EVENT_TIME_SQL_EXPR = (
+    "CASE WHEN regexp_matches(substr(event_timestamp, 11, 9), '^[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$') "
+    f"THEN {EVENT_DATE_SQL_EXPR} + TRY_CAST(substr(event_timestamp, 12, 8) AS TIME) + to_microseconds(CAST(rpad("
+    "substr(regexp_extract(substr(event_timestamp, 20), '^[.]([0-9]+)', 1), 1, 6), 6, '0') AS BIGINT)) END"
+)
+CURRENT_RIDES_SQL = (
+    "SELECT ride_id, status, event_time, events FROM ("
+    "SELECT *, count(*) OVER (PARTITION BY ride_id) AS events, row_number() OVER (PARTITION BY ride_id ORDER BY "
+    "event_time DESC NULLS LAST, ingested_at DESC, batch_id DESC, status DESC NULLS LAST) AS place "
+    f"FROM (SELECT *, {EVENT_TIME_SQL_EXPR} AS event_time FROM realtime_rides)) WHERE place = 1"
+)

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.schema import RIDE_FIELDS, STORED_RIDE_COLUMNS
-from ridelake.plans import daily
+from ridelake.plans import daily, reports
 from ridelake.plans.reports import EVENT_DATE_SQL_EXPR, FRESH_REVENUE_SQL, LATE_RIDES_AUDIT_SQL, RUN_DATE
 from ridelake.sinks import archive as archive_sink
 from ridelake.sinks.fact_table import read_rejects, write_ride_batch
 from ridelake.sinks.layout import compact_partitions, layout_order_stats, write_time_ordered
 from ridelake.sinks.mart import load_mart
 from ridelake.sinks.mart import upsert_revenue as upsert_into_mart
+from ridelake.sinks.topic import publish_to_folder
 from ridelake.sources.tables import read_fact_table, read_mart, read_table
 from ridelake.sources.topic import message_file_stream, payload_file_stream
 from ridelake.streaming import run_to_completion
@@ -36,7 +37,7 @@ from ridelake.streaming.intake import (
     start_intake,
 )
 from ridelake.streaming.intake import intake_batch as run_intake_batch
-from ridelake.workspace import scratch_path
+from ridelake.workspace import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -196,6 +197,20 @@ def _intake(spark: SparkSession, tables_dir: str, label: str) -> IntakePaths:
     return paths
 
 
+def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the message of each accepted body to a topic folder; returns them with their payload ids."""
+    messages = materialize(reports.publish_events(spark, tables_dir))
+    publish_to_folder(messages, f"{scratch_path(spark, 'publish')}/topic", BULK_BATCH_ID)
+    return messages
+
+
+def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the refused bodies and their failing fields to a rejects table, and reads it back."""
+    rejects, path = reports.rejected_events(spark, tables_dir), f"{scratch_path(spark, 'refused')}/rejects"
+    rejects.write.parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
+
+
 def intake_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate, publish and quarantine every posted body; one verdict per payload."""
     paths = _intake(spark, tables_dir, "intake_batch")

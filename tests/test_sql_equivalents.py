@@ -21,6 +21,8 @@ CASES = {
     "daily_status_counts": (reports.daily_status_counts, reports.DAILY_STATUS_COUNTS_SQL),
     "duplicate_rides_audit": (reports.duplicate_rides_audit, reports.DUPLICATE_RIDES_AUDIT_SQL),
     "late_rides_audit": (reports.late_rides_audit, reports.LATE_RIDES_AUDIT_SQL),
+    "driver_revenue_rollup": (reports.driver_revenue_rollup, reports.DRIVER_REVENUE_ROLLUP_SQL),
+    "current_rides": (reports.current_rides, reports.CURRENT_RIDES_SQL),
     "mart_drift": (reports.mart_drift, reports.MART_DRIFT_SQL),
     "upsert_revenue": (runs.upsert_revenue, runs.UPSERT_REVENUE_SQL),
     "daily_refresh": (runs.daily_refresh, runs.DAILY_REFRESH_SQL),
