@@ -49,8 +49,9 @@ def float32_revenue(fare: Column | str = "fare_amount") -> Column:
 
 
 def narrow_count(count: Column) -> Column:
-    """A row count as a 32-bit integer; with ANSI mode an overflow is an error, not a wrap."""
-    return count.cast("int")
+    """A row count as a 32-bit integer; a larger one is an error, with ANSI mode off as well."""
+    too_large = F.raise_error(F.lit("a row count does not fit 32 bits")).cast("int")
+    return F.when(count > F.lit(2**31 - 1), too_large).otherwise(count.cast("int"))
 
 
 def float_to_cents(value: Column | str) -> Column:

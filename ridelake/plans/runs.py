@@ -19,6 +19,7 @@ from ridelake.functions.schema import RIDE_FIELDS, STORED_RIDE_COLUMNS
 from ridelake.plans import daily, reports
 from ridelake.plans.reports import EVENT_DATE_SQL_EXPR, FRESH_REVENUE_SQL, LATE_RIDES_AUDIT_SQL, RUN_DATE
 from ridelake.sinks import archive as archive_sink
+from ridelake.sinks.catalog import ensure_tables as create_tables
 from ridelake.sinks.fact_table import read_rejects, write_ride_batch
 from ridelake.sinks.layout import compact_partitions, layout_order_stats, write_time_ordered
 from ridelake.sinks.mart import load_mart
@@ -83,6 +84,36 @@ def append_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fact(spark, f"{work}/fact")
 
 
+def ensure_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creates both catalog tables, stores rides and mart rows, and repeats the creation.
+
+    Returns each column's type and how many values it holds, as read by table name. The tables lie
+    in a catalog schema of their own, which is dropped once they are read.
+    """
+    work = scratch_path(spark, "ensure_tables")
+    fact, mart = f"{work}/fact", f"{work}/mart"
+    schema = work.rsplit("/", 1)[1].replace("-", "_")
+    columns = {f"{schema}.realtime_rides": RIDE_FIELDS, f"{schema}.driver_daily_revenue": MART_RESULT_COLUMNS}
+    spark.sql(f"CREATE SCHEMA {schema}")
+    try:
+        create_tables(spark, fact, mart, *columns)
+        rides = read_table(spark, tables_dir, "realtime_rides").select(*RIDE_FIELDS)
+        write_ride_batch(rides, APPEND_BATCH_ID, fact, f"{work}/rejects", cache=False)
+        upsert_into_mart(spark, mart, read_table(spark, tables_dir, "driver_daily_revenue"), label="stored mart rows")
+        create_tables(spark, fact, mart, *columns)
+        filled = [_filled_columns(spark.table(name).select(*own), name.split(".")[1]) for name, own in columns.items()]
+        return materialize(filled[0].unionByName(filled[1]))
+    finally:
+        spark.sql(f"DROP SCHEMA {schema} CASCADE")
+
+
+def _filled_columns(rows: DataFrame, table: str) -> DataFrame:
+    """One row per column: its table, name, type and number of non-null values."""
+    counts = rows.agg(*[F.count(c).alias(c) for c in rows.columns])
+    each = [F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("data_type"), F.col(c).alias("filled")) for c, t in rows.dtypes]
+    return counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*each)))
+
+
 def _bulk_ingest(spark: SparkSession, messages: DataFrame, label: str) -> str:
     work = scratch_path(spark, label)
     ingest_batch(messages, f"{work}/fact", f"{work}/rejects", BULK_BATCH_ID)

@@ -3,9 +3,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from oracle import plan_text
+from pyspark.sql import functions as F
 
+from ridelake.functions.money import narrow_count
 from ridelake.operators.revenue import daily_driver_revenue
+from ridelake.plans import runs
 from ridelake.sinks.catalog import ensure_tables
 from ridelake.sinks.fact_table import write_ride_batch
 from ridelake.sources.tables import read_fact_table
@@ -61,3 +65,25 @@ def test_reading_chosen_dates_lists_only_their_folders(spark, work):
     assert "Location: InMemoryFileIndex" in plan_text(chosen)
     assert read_fact_dates(spark, f"{work}/fact", [dt.date(2026, 4, 1)]).count() == 0
     assert read_fact_dates(spark, f"{work}/fact", []).count() == 0
+
+
+def test_stored_rows_are_read_by_table_name(spark, data_root):
+    folder = f"{data_root}/odd"
+    found = {(r.table_name, r.column_name): (r.data_type, r.filled) for r in runs.ensure_tables(spark, folder).collect()}
+    stored, mart = runs.append_rides(spark, folder).count(), spark.read.parquet(f"{folder}/driver_daily_revenue.parquet")
+    assert len(found) == 10 and stored > 0
+    assert found["realtime_rides", "fare_amount"] == ("float", stored)
+    assert found["driver_daily_revenue", "calc_date"] == ("date", mart.count())
+    assert found["driver_daily_revenue", "total_revenue"] == ("decimal(28,2)", mart.where("total_revenue is not null").count())
+    assert not [d.name for d in spark.catalog.listDatabases() if d.name.startswith("ensure_tables")]
+
+
+def test_a_count_beyond_32_bits_is_an_error(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        counts = spark.range(2**31 - 1, 2**31 + 1).select("id", narrow_count(F.col("id")).alias("n"))
+        assert counts.where("id = 2147483647").first().n == 2**31 - 1
+        with pytest.raises(Exception, match="does not fit 32 bits"):
+            counts.collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
