@@ -17,36 +17,41 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
-from ridelake.llm.vocabulary import Remembered, load_tokenizer, tokenizer_file
+from ridelake.llm.vocabulary import load_tokenizer, tokenizer_file
 from ridelake.workspace import materialize
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+#: How byte-level tokenizers split a text before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition above these bits
 
 
 @lru_cache(maxsize=2)
-def _ids_by_piece(path: str) -> Remembered:
-    tokenizer = load_tokenizer(path)
+def _encoding(path: str) -> Encoding:
+    """The byte-level tokenizer of a file, to run several times faster than its own library does.
 
-    def ids(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    return Remembered(ids)
+    The tokens' numbers must follow the order of their merges.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    # In the file, bytes that print stand for themselves; the others follow from character 256 on.
+    printing = [b for b in range(256) if chr(b).isprintable() and b != 32]
+    byte_of = {chr(b): b for b in printing} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*printing}))}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    ranks = {bytes(map(byte_of.get, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
+    return Encoding("own", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode_text(text: str, path: str) -> bytes:
-    """Token ids of a text by a byte-level tokenizer, as little-endian unsigned 32-bit numbers.
-
-    Such a tokenizer attaches one space to the word after it, so a text can be encoded word by
-    word unless spaces follow each other; then a run of them is split by its length, and the
-    whole text goes to the tokenizer.
-    """
-    if "  " in text:
-        return np.array(load_tokenizer(path).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-    first, *rest = text.split(" ")
-    return b"".join(_ids_by_piece(path).of([first, *[" " + word for word in rest]]))
+    """Token ids of a text by a byte-level tokenizer, as little-endian unsigned 32-bit numbers."""
+    try:
+        ids = _encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # a run of millions of spaces exceeds its stack
+        ids = np.array(load_tokenizer(path).encode(text, add_special_tokens=False).ids)
+    return ids.astype("<u4").tobytes()
 
 
 def token_ids(text: Column | str, end: int | None = None, vocabulary: str = "byte_bpe_50k.json", folder: str | None = None) -> Column:
