@@ -4,7 +4,8 @@ Each distinct set of word shingles gets a signature of many universal hash minim
 signature deal the sets into buckets, where sets that are alike are likely to meet. First every
 set is compared with its bucket's first one. That joins most copies, and pairs inside a component
 need no further look. Buckets that still hold several components are then searched for pairs across
-them, in cells of limited size. Candidates are checked on signatures, then on the full sets.
+them, in cells of limited size. Pairs are checked on signatures, then on the lowest hashes of both
+sets, which are all of them for most texts. What passes is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ MINIMA = BANDS * BAND_MINIMA
 #: Equal minima below which a pair is not looked at: 4.5 standard errors under 75%.
 LEAST_EQUAL_MINIMA = 74
 CELL_SETS = 1000
+#: Hashes of a set that its cells hold. Smaller sets are compared exactly, larger ones by an estimate.
+LOWEST_HASHES = 512
 FILTER_BITS = 1 << 23
 _FACTORS = ODD[100 : 100 + MINIMA, None].astype(np.uint32)
 _TERMS = (ODD[300 : 300 + MINIMA, None] >> U64(32)).astype(np.uint32)
@@ -112,24 +115,62 @@ def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInPandas(_confirm, "a long, b long")
 
 
+def _lowest_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        lowest = [(shingle_set(text)[:LOWEST_HASHES] >> U64(32)).astype(np.uint32).tobytes() for text in batch["text"]]
+        yield pd.DataFrame({"node": batch["doc_id"], "lowest": lowest})
+
+
+class _Cell:
+    """Compares sets by signatures and lowest hashes."""
+
+    def __init__(self, signatures: np.ndarray, lowest: np.ndarray):
+        self.minima = np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, MINIMA)
+        self.bands = self.minima.view(np.uint64)  # the four minima of a band as one number
+        hashes = [np.frombuffer(x, np.uint32) for x in lowest]
+        sizes = np.array([len(h) for h in hashes])
+        values, codes = np.unique(np.concatenate(hashes), return_inverse=True)
+        self.none = len(values)
+        self.codes = np.full((len(sizes), sizes.max()), self.none, np.int32)
+        self.codes[np.arange(sizes.max()) < sizes[:, None]] = codes
+        #: Up to this code all hashes of a set are known.
+        self.known = np.where(sizes < LOWEST_HASHES, self.none - 1, self.codes[:, -1])
+
+    def alike(self, i: int, others: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the others that may be linked with set i, and their numbers of equal minima."""
+        equal = np.count_nonzero(self.minima[others] == self.minima[i], axis=1)
+        others, equal = others[equal >= LEAST_EQUAL_MINIMA], equal[equal >= LEAST_EQUAL_MINIMA]
+        # A pair that shares several buckets is looked at in the first of them.
+        first = (self.bands[others] == self.bands[i]).argmax(axis=1) == band
+        others, equal = others[first], equal[first]
+        known = np.minimum(self.known[i], self.known[others])
+        own = np.zeros(self.none + 1, bool)
+        own[self.codes[i]] = True
+        theirs = self.codes[others]
+        within = theirs <= known[:, None]
+        shared = np.count_nonzero(own[theirs] & within, axis=1)
+        union = np.count_nonzero(self.codes[i] <= known[:, None], axis=1) + np.count_nonzero(within, axis=1) - shared
+        # Two for hashes that collide; 4.5 standard errors where only a part of the sets is known.
+        slack = 2 + np.where(known < self.none - 1, 1.95 * np.sqrt(union), 0)
+        likely = 100 * (shared + slack) >= LEAST_SIMILARITY * union
+        return others[likely], equal[likely]
+
+
 def _cross_pairs(partners: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """For the sets of each cell: candidates across components, each set's most similar ones first."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [np.zeros((3, 0), np.int64)]
-            for band, nodes, labels, signatures in zip(batch["band"], batch["nodes"], batch["labels"], batch["signatures"]):
-                minima = np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, MINIMA)
-                for i in range(len(nodes)):
-                    others = np.flatnonzero(labels != labels[i])
-                    same = minima[others] == minima[i]
-                    equal = same.sum(axis=1)
-                    # A pair that shares several buckets is looked at in the first of them.
-                    first = same.reshape(-1, BANDS, BAND_MINIMA).all(axis=2).argmax(axis=1)
-                    alike = (equal >= LEAST_EQUAL_MINIMA) & (first == band)
-                    best = others[alike][np.argsort(-equal[alike], kind="stable")[:partners]]
+            for row in batch.itertuples():
+                nodes, labels, tiles, one_tile = row.nodes, row.labels, row.tiles, row.x == row.y
+                cell = _Cell(row.signatures, row.lowest)
+                for i in range(len(nodes) - 1):
+                    apart = (labels[i + 1 :] != labels[i]) & (one_tile | (tiles[i + 1 :] != tiles[i]))
+                    others, equal = cell.alike(i, np.flatnonzero(apart) + i + 1, row.band)
+                    best = others[np.argsort(-equal, kind="stable")[:partners]]
                     pair = np.minimum(nodes[best], nodes[i]), np.maximum(nodes[best], nodes[i])
-                    found.append(np.stack([*pair, np.full(len(best), alike.sum() > partners)]))
+                    found.append(np.stack([*pair, np.full(len(best), len(others) > partners)]))
             a, b, more = np.concatenate(found, axis=1)
             yield pd.DataFrame({"a": a, "b": b, "more": more.astype(bool)}).drop_duplicates()
 
@@ -157,17 +198,22 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     tested = materialize(members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
     links = materialize(_confirmed(tested, documents))
     labels = connected_components(links)
+    members = materialize(_in_mixed_buckets(members, labels))
+    mixed = members.select(F.col("node").alias("doc_id")).distinct()
+    texts = _likely(documents.select("doc_id", "text").dropna(), mixed).join(mixed, "doc_id", "left_semi")
+    profiles = materialize(texts.mapInPandas(_lowest_hashes, "node long, lowest binary").join(sets.select("node", "signature"), "node"))
     partners = 1  # one link joins two components, so most pairs never need a look
     while True:
-        pairs = _across_components(members, labels, sets, partners)
-        open_cells = not pairs.where("more").isEmpty()
+        pairs = _across_components(members, profiles, partners)
         new = materialize(pairs.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"))
         found = materialize(_confirmed(new, documents))
+        tested = tested.union(new)
         if not found.isEmpty():
-            links, tested = links.union(found), tested.union(new)
+            links = links.union(found)
             labels = connected_components(links)
-        if not open_cells:
+        if pairs.where("more").isEmpty():
             break
+        members = materialize(_in_mixed_buckets(members, labels))
         partners *= 16
 
     component = F.coalesce("component", "node")
@@ -178,22 +224,29 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _across_components(members: DataFrame, labels: DataFrame, sets: DataFrame, partners: int) -> DataFrame:
-    """Pairs (a, b) that share a bucket but no component; ``more`` tells that a set has further ones."""
-    labelled = members.join(labels, members["node"] == labels["node"], "left").select(
-        "bucket", "band", "n", members["node"], F.coalesce("component", members["node"]).alias("label")
+def _in_mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, each with its component as ``label``."""
+    labelled = members.join(labels, "node", "left").select(
+        "bucket", "band", "n", "node", F.coalesce("component", "node").alias("label")
     )
     mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    return labelled.join(mixed.select("bucket"), "bucket")
+
+
+def _across_components(members: DataFrame, profiles: DataFrame, partners: int) -> DataFrame:
+    """Pairs (a, b) that share a bucket but no component; ``more`` tells that a set has further ones."""
     tiles = F.ceil(F.col("n") / CELL_SETS).cast("int")
     tile = F.pmod(F.xxhash64("node"), tiles).cast("int")
     other = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other")  # every tile meets every other
-    placed = labelled.join(mixed.select("bucket"), "bucket").select("bucket", "band", "node", "label", tile.alias("tile"), other)
-    cells = placed.select("bucket", "band", "node", "label", F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y"))
+    cells = members.select("bucket", "band", "node", "label", tile.alias("tile"), other).withColumns(
+        {"x": F.least("tile", "other"), "y": F.greatest("tile", "other")}
+    )
     # A cell holds two tiles at most, so its lists are short.
-    listed = cells.distinct().join(sets.select("node", "signature"), "node").groupBy("bucket", "band", "x", "y").agg(
-        F.collect_list("node").alias("nodes"), F.collect_list("label").alias("labels"), F.collect_list("signature").alias("signatures")
+    lists = {"nodes": "node", "labels": "label", "tiles": "tile", "signatures": "signature", "lowest": "lowest"}
+    listed = cells.join(profiles, "node").groupBy("bucket", "band", "x", "y").agg(
+        *[F.collect_list(column).alias(name) for name, column in lists.items()]
     )
-    return materialize(listed.select("band", "nodes", "labels", "signatures").mapInPandas(_cross_pairs(partners), "a long, b long, more boolean"))
+    return materialize(listed.drop("bucket").mapInPandas(_cross_pairs(partners), "a long, b long, more boolean"))
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
