@@ -76,7 +76,7 @@ class LanguageModel:
         self.languages = languages
         scores = np.log((grams + 0.1) / (grams.sum(axis=0) + 0.1 * SLOTS)) / len(GRAM_LENGTHS)
         self.scores = np.concatenate([scores, np.zeros((1, len(languages)))]).astype(np.float32)
-        used = scripts > 0.01 * scripts.sum(axis=1, keepdims=True)
+        used = scripts > 0.01 * scripts.sum(axis=0)  # the share of a language's own letters, however rare it is
         used[~used.any(axis=1)] = True  # a script that no language was seen in excludes none
         self.barred = np.where(used, 0, -4 * SWITCH_PENALTY).astype(np.float32)
 
