@@ -1,15 +1,14 @@
 """Finds benchmark items that leaked into training documents.
 
-The items form a BM25 index, and every passage of every document is a query against it. Block
-maxima bound what a block of index entries can score for a passage; blocks below the threshold are
-skipped, which loses nothing. What is retrieved is then verified on the words themselves.
+The items form a BM25 index of word shingles, and every document is a query against it. Block
+maxima bound what a block of index entries can score for a document; documents that reach no block
+are skipped, which loses nothing. What is retrieved is then verified on the words themselves.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -18,11 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.hashing import ODD
 from ridelake.llm.vocabulary import slices
 
 SHINGLE_WORDS, LEAST_OVERLAP = 5, 0.75
-#: Words of an index entry; a longer item has several. Passages are twice as long and overlap by half.
-ENTRY_WORDS = 32
 BLOCK_ENTRIES = 8
 #: Items indexed together. A larger benchmark is searched slice by slice.
 SLICE_ITEMS = 2000
@@ -46,17 +44,41 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (stripped[: cut + 1], stripped[cut + 1 :]) if cut >= 0 else (stripped, "")
 
 
+def shingle_codes(terms: np.ndarray) -> np.ndarray:
+    """A number for each run of SHINGLE_WORDS terms, by the position where it starts."""
+    codes = np.zeros(max(len(terms) - SHINGLE_WORDS + 1, 0), np.uint64)
+    for i in range(SHINGLE_WORDS):
+        codes += terms[i : i + len(codes)].astype(np.uint64) * ODD[10 + i]
+    return codes
+
+
+class Postings:
+    """For each shingle the entries that hold it, with the impact that it has there."""
+
+    def __init__(self, shingles: np.ndarray, entries: np.ndarray, impacts: np.ndarray, n_shingles: int):
+        order = np.argsort(shingles, kind="stable")
+        self.entries, self.impacts = entries[order], impacts[order]
+        self.starts = np.searchsorted(shingles[order], np.arange(n_shingles + 1))
+
+    def reached(self, texts: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a text and an entry that scores 1 or more, from distinct pairs of a text and a shingle."""
+        n = self.starts[shingles + 1] - self.starts[shingles]
+        at = np.arange(n.sum()) + np.repeat(self.starts[shingles] - np.cumsum(n) + n, n)
+        pairs, place = np.unique(np.repeat(texts, n) << 32 | self.entries[at], return_inverse=True)
+        pairs = pairs[np.bincount(place, self.impacts[at], len(pairs)) >= 0.999]
+        return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 class ItemIndex:
-    """BM25 impacts of items, scaled so that an entry worth verifying scores 1 or more.
+    """BM25 impacts of the items' shingles, scaled so that a text which holds enough of an item scores 1 or more.
 
-    The most common terms can't make a passage reach that together, so they count as present in
-    every passage, and only the other terms are looked up.
+    A text is scored as a whole, so it doesn't matter where in it the parts of an item stand.
     """
 
     def __init__(self, items: list[tuple[int, str]]):
         self.terms: dict[bytes, int] = {}
         self.items: dict[int, tuple[set, set]] = {}
-        entries: list[tuple[int, Counter]] = []
+        entries: list[np.ndarray] = []
         for item_id, text in items:
             question, answer = (
                 [self.terms.setdefault(w, len(self.terms)) for w in words(part)]
@@ -68,57 +90,42 @@ class ItemIndex:
             shingles = list(zip(*(whole[i:] for i in range(SHINGLE_WORDS))))
             asked = max(len(question) - SHINGLE_WORDS + 1, 0)
             self.items[item_id] = set(shingles[:asked]), set(shingles[asked:])
-            parts = -(-len(whole) // ENTRY_WORDS)
-            size = -(-len(whole) // parts)
-            entries += [(item_id, Counter(whole[i : i + size])) for i in range(0, len(whole), size)]
-        self.entry_items = np.array([i for i, _ in entries], np.int64)
+            entries.append(shingle_codes(np.array(whole)))
+        self.entry_items = np.array(list(self.items), np.int64)
         if entries:
-            self._weigh([counts for _, counts in entries])
+            self._weigh(entries)
 
-    def _weigh(self, entries: list[Counter]) -> None:
-        found_in = np.bincount([t for counts in entries for t in counts], minlength=len(self.terms))
+    def _weigh(self, entries: list[np.ndarray]) -> None:
+        self.codes, found_in = np.unique(np.concatenate([np.unique(e) for e in entries]), return_counts=True)
         idf = np.log(1 + (len(entries) - found_in + 0.5) / (found_in + 0.5))
-        mean = sum(sum(c.values()) for c in entries) / len(entries)
-        impacts = np.zeros((len(self.terms), len(entries)), np.float32)
-        for e, counts in enumerate(entries):
-            terms, tf, n = np.array(list(counts)), np.array(list(counts.values())), sum(counts.values())
-            own = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * n / mean))
-            # The least that a passage scores which lacks as many words as a verified leak can lack.
-            lacking = math.floor((1 - LEAST_OVERLAP) * max(n - SHINGLE_WORDS + 1, 1))
-            impacts[terms, e] = own / np.sort(own)[: max(len(own) - lacking, 1)].sum()
-        firsts = np.arange(0, len(entries), BLOCK_ENTRIES)
-        maxima = np.maximum.reduceat(impacts, firsts, axis=1)
-        order = np.argsort(-found_in, kind="stable")
-        common = order[: np.searchsorted(np.cumsum(maxima[order], axis=0).max(axis=1), 0.5)]
-        self.is_rare = np.ones(len(self.terms) + 1, bool)
-        self.is_rare[common] = self.is_rare[UNKNOWN] = False
-        self.impacts, self.block_maxima = impacts, maxima
-        self.entry_base, self.block_base = impacts[common].sum(axis=0), maxima[common].sum(axis=0)
-
-    def retrieve(self, terms: np.ndarray, lengths: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of a text's position and an item with an entry that some passage of it reaches."""
-        # Passages start at each half and never span two texts; word k lies in two of them.
-        halves = -(-lengths // ENTRY_WORDS) + 1
-        first_half = np.cumsum(halves) - halves
-        at = np.flatnonzero(self.is_rare[terms])
-        ends = np.cumsum(lengths)
-        text = np.searchsorted(ends, at, side="right")
-        half = first_half[text] + (at - (ends - lengths)[text]) // ENTRY_WORDS
-        keys = np.sort(np.concatenate([half << 32 | terms[at], half + 1 << 32 | terms[at]]))
-        keys = keys[np.diff(keys, prepend=-1) > 0]
-        if not keys.size:
-            return set()
-        passages, own = keys >> 32, keys & 0xFFFFFFFF
-        starts = np.flatnonzero(np.diff(passages, prepend=-1))
-        ends = np.append(starts[1:], len(own))
-        bounds = np.add.reduceat(self.block_maxima[own], starts, axis=0) + self.block_base
-        found = set()
-        for p, block in zip(*np.nonzero(bounds >= 0.999)):
-            span = slice(block * BLOCK_ENTRIES, (block + 1) * BLOCK_ENTRIES)
-            scores = self.impacts[own[starts[p] : ends[p]], span].sum(axis=0) + self.entry_base[span]
-            position = int(np.searchsorted(first_half, passages[starts[p]], side="right")) - 1
-            found.update((position, int(i)) for i in self.entry_items[span][scores >= 0.999])
-        return found
+        mean = sum(map(len, entries)) / len(entries)
+        held, impacts = [], []
+        for entry in entries:
+            codes, tf = np.unique(entry, return_counts=True)
+            held.append(np.searchsorted(self.codes, codes))
+            own = idf[held[-1]] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(entry) / mean))
+            # The least that a text scores which holds as many shingles as a leak has.
+            impacts.append(own / np.sort(own)[: math.ceil(LEAST_OVERLAP * len(own))].sum())
+        shingles, scores = np.concatenate(held), np.concatenate(impacts)
+        numbers = np.repeat(np.arange(len(entries)), [len(h) for h in held])
+        self.postings = Postings(shingles, numbers, scores, len(self.codes))
+        in_block, place = np.unique(shingles << 32 | numbers // BLOCK_ENTRIES, return_inverse=True)
+        maxima = np.zeros(len(in_block))
+        np.maximum.at(maxima, place, scores)
+        self.blocks = Postings(in_block >> 32, in_block & 0xFFFFFFFF, maxima, len(self.codes))
+
+    def retrieve(self, terms: np.ndarray, lengths: np.ndarray) -> list[tuple[int, int]]:
+        """Pairs of a text's position and an item that it may contain, in order."""
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        codes = shingle_codes(terms)
+        own = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        within = text[: len(codes)] == text[SHINGLE_WORDS - 1 :]  # no shingle spans two texts
+        at = np.flatnonzero((self.codes[own] == codes) & within)
+        keys = np.unique(text[at] << 32 | own[at])
+        texts, shingles = keys >> 32, keys & 0xFFFFFFFF
+        likely = np.isin(texts, self.blocks.reached(texts, shingles)[0])
+        position, entry = self.postings.reached(texts[likely], shingles[likely])
+        return list(zip(position.tolist(), self.entry_items[entry].tolist()))
 
     def leaks(self, texts: list[str]) -> list[list[dict]]:
         """For each text the items that it contains."""
@@ -127,7 +134,7 @@ class ItemIndex:
             return leaks
         own = [words(t) for t in texts]
         terms = [np.fromiter(map(self.terms.get, w, repeat(UNKNOWN)), np.int64, len(w)) for w in own]
-        for position, item_id in sorted(self.retrieve(np.concatenate(terms), np.array([len(t) for t in terms]))):
+        for position, item_id in self.retrieve(np.concatenate(terms), np.array([len(t) for t in terms])):
             listed = terms[position].tolist()
             shingles = set(zip(*(listed[i:] for i in range(SHINGLE_WORDS))))
             question, answer = self.items[item_id]
