@@ -18,8 +18,10 @@ from ridelake.workspace import scratch_path
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps documents in a language that can be told; others have no letters."""
+    """Keeps documents with letters, as the others are in no language."""
     model = fit_language_model(docs)
+    if not model.languages:  # without labels no language can be told, but letters can
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(identify_language("text", model)["lang"] != UNDETERMINED)
 
 
