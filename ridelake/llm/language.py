@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ridelake.llm.vocabulary import Remembered, slices
 
 UNDETERMINED = "und"
-#: Bound of the fit: labelled documents it reads.
+#: Size of the fit: it reads about so many distinct labelled texts, and less than twice as many.
 FIT_DOCUMENTS = 4000
 #: Log-likelihood that a change of language costs; about two clear words.
 SWITCH_PENALTY = 10.0
@@ -160,13 +160,14 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarr
 
 
 def fit_language_model(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> LanguageModel:
-    """Fits on about ``documents`` rows of (text, lang), chosen by a hash of the text.
+    """Fits on ``documents`` to twice as many distinct rows of (text, lang), chosen by a hash, or on all if there are fewer.
 
-    Rows without text or language are left out. The driver receives one count per language and
+    Copies count once. Rows without text or language are left out. The driver receives one count per language and
     n-gram slot or script, however long the texts are.
     """
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = max(1, usable.count() // documents)
+    code = F.xxhash64("lang", "text")
+    share = max(1, usable.select(F.approx_count_distinct(code)).first()[0] // documents)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -179,7 +180,7 @@ def fit_language_model(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> L
                     used = np.flatnonzero(counts)
                     yield pd.DataFrame({"lang": lang, "slot": used, "n": counts[used]})
 
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
+    sample = usable.where(F.pmod(code, F.lit(share)) == 0).dropDuplicates(["lang", "text"])
     counted = sample.mapInPandas(count, "lang string, slot int, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
     rows = counted.collect()
     languages = sorted({r["lang"] for r in rows})
