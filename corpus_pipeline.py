@@ -14,7 +14,7 @@ from ridelake.llm.language import UNDETERMINED, fit_language_model, identify_lan
 from ridelake.llm.near_duplicates import near_duplicate_groups
 from ridelake.llm.packing import END_OF_DOCUMENT, cut_pieces, pack, token_ids
 from ridelake.llm.secret_scan import redact, scan_versions
-from ridelake.workspace import scratch_path
+from ridelake.workspace import materialize, scratch_path
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,11 +28,26 @@ def keep_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates, the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Rows that share an id but not the text are documents of their own. Rows without an id all stay.
     """
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").dropna().distinct()
-    identified = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return identified.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    rows = _number_texts(docs.where("doc_id is not null"))
+    groups = near_duplicate_groups(rows.select(F.col("text_id").alias("doc_id"), "text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("text_id")).distinct()
+    identified = rows.join(kept, "text_id", "left_semi").dropDuplicates(["text_id"])
+    return identified.select(docs.columns).unionByName(docs.where("doc_id is null"))
+
+
+def _number_texts(docs: DataFrame) -> DataFrame:
+    """Adds ``text_id``: the doc_id, or a number above 2**62 for each further text of the same doc_id."""
+    content = F.xxhash64("text")
+    ids = docs.groupBy("doc_id").agg(F.min(content).alias("first"), F.max(content).alias("last"))
+    shared = materialize(ids.where("first != last").select("doc_id", F.col("first").alias("first_text")))
+    own = F.col("doc_id").cast("long")
+    if shared.isEmpty():
+        return docs.withColumn("text_id", own)
+    further = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    numbered = docs.join(shared, "doc_id", "left").withColumn("text_id", F.when(F.col("first_text") != content, further).otherwise(own))
+    return materialize(numbered.drop("first_text"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
