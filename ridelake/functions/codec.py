@@ -42,34 +42,56 @@ def holds_one_value(text: Column, options: dict[str, str] | None = None) -> Colu
     return F.coalesce((F.size(items) == 1) & (F.size(fields) == 1), F.lit(False))
 
 
-def json_decode_typed(value: Column | str = "value") -> Column:
-    """Parse a message against the fixed six-field ride schema, permissively.
-
-    Fields that are missing or do not fit become null; a value that is not one JSON
-    object (empty, truncated, null, an array or a scalar, led by a byte-order mark or
-    followed by anything) gives a struct whose six fields are all null. The struct itself is
-    never null. Keys match case-sensitively, the last of repeated keys wins, single quotes are
-    accepted, string fields take strings and numbers as their JSON text, integer fields take only
-    JSON integers within 32 bits, and the fare takes JSON numbers rounded to 32 bits.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def _quoted_numbers(text: Column) -> Column:
+    """Puts quotes around numbers in the string fields, so that parsing keeps their spelling (1.50, 1e5).
+
+    Single quotes are looked for only where the text has no double ones, as they may then stand inside a string.
+    """
+    names = "|".join(f.name for f in RIDE_SCHEMA.fields if isinstance(f.dataType, T.StringType))
+
+    def quoted(quote: str) -> Column:
+        pattern = rf"({quote}(?:{names}){quote}\s*:\s*)({_NUMBER})(?=\s*[,}}])"
+        return F.regexp_replace(text, pattern, f"$1{quote}$2{quote}")
+
+    return F.when(text.contains('"'), quoted('"')).otherwise(quoted("'"))
+
+
+def parsed_object(value: Column | str = "value") -> Column:
+    """A message parsed against the ride fields, each held as a value of any kind (see ``typed_fields``).
+
+    The message is parsed as the first of two elements of an array, whose second one holds a hash of
+    the text. It is exactly one object if that element then comes second and last.
     """
     text = decode_payload(value)
+    mark = F.xxhash64(text).cast("string")
     # A variant holds a value of any kind, so a later key replaces an earlier one even if it doesn't fit.
-    fields = F.from_json(text, ", ".join(f"{name} variant" for name in RIDE_FIELDS))
-    usable = F.btrim(text, F.lit(" \t\r\n")).startswith("{") & holds_one_value(text)
-
-    def typed(field: T.StructField) -> Column:
-        held = fields[field.name]
-        kind = F.schema_of_variant(held)
-        number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-        if isinstance(field.dataType, T.StringType):
-            taken = F.when(number | (kind == "STRING"), F.try_variant_get(held, "$", "string"))
-        elif isinstance(field.dataType, T.IntegerType):
-            taken = F.when(kind == "BIGINT", F.try_variant_get(held, "$", "int"))
-        else:
-            taken = F.when(number, F.try_variant_get(held, "$", "double").cast(field.dataType))
-        return F.when(usable, taken).alias(field.name)
-
-    return F.struct(*[typed(f) for f in RIDE_SCHEMA.fields])
+    kinds = ", ".join(f"{name}: variant" for name in RIDE_FIELDS)
+    end = F.concat(F.lit(f',{{"{RIDE_FIELDS[0]}":"'), mark, F.lit('"}]'))
+    pair = F.from_json(F.concat(F.lit("["), _quoted_numbers(text), end), f"array<struct<{kinds}>>")
+    is_object = F.btrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.struct(pair.alias("pair"), is_object.alias("is_object"), mark.alias("mark"))
+
+
+def typed_fields(parsed: Column) -> list[Column]:
+    """The six ride fields of a ``parsed_object``, null where missing or unusable."""
+    pair = parsed["pair"]
+    last = F.try_variant_get(F.get(pair, F.lit(1))[RIDE_FIELDS[0]], "$", "string")
+    usable = parsed["is_object"] & (F.size(pair) == 2) & (last == parsed["mark"])
+    return [F.when(usable, _fitting(pair[0][f.name], f.dataType)).alias(f.name) for f in RIDE_SCHEMA.fields]
+
+
+def _fitting(held: Column, kind: T.DataType) -> Column:
+    """A variant as the given type, null if it holds a value of another kind."""
+    found = F.schema_of_variant(held)
+    number = found.isin("BIGINT", "DOUBLE", "FLOAT") | found.startswith("DECIMAL")
+    if isinstance(kind, T.StringType):
+        return F.when(found == "STRING", F.try_variant_get(held, "$", "string"))
+    if isinstance(kind, T.IntegerType):
+        return F.when(found == "BIGINT", F.try_variant_get(held, "$", "int"))
+    return F.when(number, F.try_variant_get(held, "$", "double").cast(kind))
 
 
 def json_encode(struct_fields: list[str] | None = None, fare: str = "fare_amount") -> Column:

@@ -5,19 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.codec import json_decode_typed
+from ridelake.functions.codec import parsed_object, typed_fields
 from ridelake.functions.schema import RIDE_FIELDS
 
 
 def parse_events(messages: DataFrame, keep: list[str] | None = None, value: str = "value") -> DataFrame:
     """Six typed ride columns per message; message metadata is dropped unless named in ``keep``.
 
-    Works on ``value`` as BINARY (a broker) or STRING (text files, tests). Fields that do
-    not parse are null; malformed messages give six nulls; resends stay repeated.
+    Works on ``value`` as BINARY (a broker) or STRING (text files, tests). A value that is not one
+    JSON object (empty, truncated, null, an array or a scalar, led by a byte-order mark or followed by
+    anything) gives six nulls. Otherwise a field is null where missing or unusable. Keys match
+    case-sensitively, the last of repeated keys wins, single quotes are accepted, string fields take
+    strings and numbers as their JSON text, integer fields take only JSON integers within 32 bits, and
+    the fare takes JSON numbers rounded to 32 bits. Resends stay repeated.
     """
     keep = keep or []
-    staged = computed_once(messages, keep, _ride=json_decode_typed(value))
-    return staged.select(*keep, *[F.col(f"_ride.{f}").alias(f) for f in RIDE_FIELDS])
+    parsed = computed_once(messages, keep, _parsed=parsed_object(value))
+    return computed_once(parsed, keep, **{f: c for f, c in zip(RIDE_FIELDS, typed_fields(F.col("_parsed")))})
+
+
+def decode_rides(messages: DataFrame, keep: list[str] | None = None, value: str = "value") -> DataFrame:
+    """``keep`` columns and the parsed fields as one struct ``ride``, which is never null itself."""
+    keep = keep or []
+    return parse_events(messages, keep, value).select(*keep, F.struct(*RIDE_FIELDS).alias("ride"))
 
 
 def computed_once(df: DataFrame, keep: list[str], **named: "F.Column") -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.codec import decode_payload as payload_text
 from ridelake.functions.codec import is_valid_utf8, json_encode
-from ridelake.functions.codec import json_decode_typed as typed_ride
 from ridelake.functions.dates import event_date as event_date_of
 from ridelake.functions.schema import RIDE_FIELDS, STORED_RIDE_COLUMNS
 from ridelake.operators import audits, revenue
+from ridelake.operators.parsing import decode_rides
 from ridelake.operators.parsing import filter_positive_fare as keep_positive_fare
 from ridelake.operators.parsing import parse_and_clean as parse_and_clean_messages
 from ridelake.operators.parsing import parse_events as parse_messages
@@ -159,10 +159,9 @@ def decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-
 def json_decode_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message parsed permissively against the six-field ride schema."""
-    return _messages(spark, tables_dir).select("msg_partition", "msg_offset", typed_ride("value").alias("ride"))
+    return decode_rides(_messages(spark, tables_dir), keep=["msg_partition", "msg_offset"])
 
 
 def parse_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,51 +117,36 @@ def _f32(x):
         return math.inf if x > 0 else -math.inf
 
 
+class NumberText(str):
+    """A JSON number as written."""
+
+
 def _lenient_object(text):
     """JSON object with NaN/Infinity literals and single quotes allowed; None if not one."""
-    import ast
-
-    try:
-        obj = json.loads(text)
-    except (ValueError, RecursionError):
+    for quoted in (text, text.replace("'", '"')):
         try:
-            obj = ast.literal_eval(text)
-        except (ValueError, SyntaxError, MemoryError, RecursionError):
-            return None
-    return obj if isinstance(obj, dict) else None
+            obj = json.loads(quoted, parse_int=NumberText, parse_float=NumberText)
+        except (ValueError, RecursionError):
+            continue
+        return obj if isinstance(obj, dict) else None
+    return None
+
+
+def _parsed_field(name, v):
+    """A parsed JSON value as the ride field takes it, None if it does not fit."""
+    if name in ("ride_id", "status", "event_timestamp"):
+        return str(v) if isinstance(v, str) else None
+    if name in ("driver_id", "client_id"):
+        whole = isinstance(v, NumberText) and re.fullmatch("-?[0-9]+", v)
+        return int(v) if whole and -(2**31) <= int(v) < 2**31 else None
+    return _f32(float(v)) if isinstance(v, (NumberText, float)) else None
 
 
 def parse_message(value):
     """The six parsed fields of one topic message, by the stream's permissive rules."""
-    if value is None:
-        return (None,) * 6
-    text = bytes(value).decode("utf-8", errors="replace")
-    if text.startswith("﻿"):
-        return (None,) * 6
-    obj = _lenient_object(text)
-    if obj is None:
-        return (None,) * 6
-    out = []
-    for name in RIDE_FIELDS:
-        v = obj.get(name)
-        if v is None:
-            out.append(None)
-        elif name in ("ride_id", "status", "event_timestamp"):
-            if isinstance(v, str):
-                out.append(v)
-            elif isinstance(v, bool):
-                out.append("true" if v else "false")
-            elif isinstance(v, (int, float)):
-                out.append(json.dumps(v))
-            else:
-                out.append(None)
-        elif name in ("driver_id", "client_id"):
-            ok = isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31
-            out.append(v if ok else None)
-        else:
-            ok = isinstance(v, (int, float)) and not isinstance(v, bool)
-            out.append(_f32(float(v)) if ok else None)
-    return tuple(out)
+    text = "" if value is None else bytes(value).decode("utf-8", errors="replace")
+    obj = None if text.startswith("\ufeff") else _lenient_object(text)
+    return tuple(_parsed_field(name, (obj or {}).get(name)) for name in RIDE_FIELDS)
 
 
 def ingest_outcome(value):

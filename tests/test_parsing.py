@@ -9,10 +9,10 @@ import pytest
 from oracle import plan_text
 from pyspark.sql import functions as F
 
-from ridelake.functions.codec import decode_payload, is_valid_utf8, json_decode_typed, json_encode
+from ridelake.functions.codec import decode_payload, is_valid_utf8, json_encode
 from ridelake.functions.dates import event_date
 from ridelake.functions.schema import RIDE_FIELDS, RIDE_SCHEMA
-from ridelake.operators.parsing import filter_positive_fare, parse_and_clean, parse_events
+from ridelake.operators.parsing import decode_rides, filter_positive_fare, parse_and_clean, parse_events
 
 GOOD = '"ride_id": "a", "driver_id": 1, "client_id": 2, "status": "completed", "event_timestamp": "2026-03-27T10:00:00"'
 
@@ -71,8 +71,8 @@ def test_binary_values_and_invalid_utf8(spark):
     # Made-up values with deliberately invalid UTF-8 bytes.
     values = [b'{"ride_id": "\xff\xfe", "fare_amount": 1}', None, b"\xff\xfe"]
     df = _messages(spark, values, "binary")
-    rows = df.select("i", decode_payload("value").alias("t"), is_valid_utf8("value").alias("ok"),
-                     json_decode_typed("value").alias("ride")).orderBy("i").collect()
+    texts = df.select("i", decode_payload("value").alias("t"), is_valid_utf8("value").alias("ok"))
+    rows = texts.join(decode_rides(df, ["i"]), "i").orderBy("i").collect()
     assert rows[0].t == '{"ride_id": "��", "fare_amount": 1}' and rows[0].ok is False
     assert rows[0].ride.ride_id == "��"
     assert rows[1].t is None and rows[1].ok is None

@@ -7,7 +7,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.functions.codec import json_decode_schemaless, json_decode_typed
+from ridelake.functions.codec import json_decode_schemaless
+from ridelake.operators.parsing import parse_events
 from ridelake.operators.validation import validate_payloads
 
 GOOD = '{"ride_id":"r","driver_id":5,"client_id":6,"status":"s","fare_amount":1.5,"event_timestamp":"t"}'
@@ -46,13 +47,20 @@ def test_intake_refuses_what_only_looks_right(spark, text, errors):
     (body(status='{"a":1}'), "status", None),
     (body(event_timestamp="[1]"), "event_timestamp", None),
     (body(ride_id="7"), "ride_id", "7"),
+    (body(ride_id="1.50"), "ride_id", "1.50"),
+    (body(status=" -1e5 "), "status", "-1e5"),
+    (body(event_timestamp="1" * 50), "event_timestamp", "1" * 50),
+    (body(ride_id="1.50").replace('"', "'"), "ride_id", "1.50"),
+    (body(ride_id="01"), "ride_id", None),
+    (body(status='"\\"ride_id\\": 1.50, "'), "status", '"ride_id": 1.50, '),
+    (GOOD + "," + GOOD, "ride_id", None),
     (GOOD[:-1] + ',"driver_id":"x"}', "driver_id", None),
     (GOOD[:-1] + ',"driver_id":9}', "driver_id", 9),
     (body(driver_id="4.0"), "driver_id", None),
     (body(driver_id="3000000000"), "driver_id", None),
 ])
 def test_stream_parser_takes_only_fitting_values(spark, text, field, value):
-    got = spark.createDataFrame([(text,)], "value string").select(json_decode_typed("value").alias("ride")).first()["ride"][field]
+    got = parse_events(spark.createDataFrame([(text,)], "value string")).first()[field]
     assert got == value or (isinstance(value, float) and math.isnan(got))
 
 
