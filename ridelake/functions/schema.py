@@ -38,13 +38,15 @@ PAYLOAD_SCHEMA = T.StructType(
     ]
 )
 
-# Columns of the fact table as stored by the stream: the ride plus its two partition columns.
-FACT_COLUMNS = RIDE_FIELDS + ["event_date", "batch_id"]
+# Columns of the fact table as stored by the stream: the ride, its arrival time and its two partition columns.
+ARRIVAL = "ingested_at"
 FACT_PARTITIONS = ["event_date", "batch_id"]
+FACT_COLUMNS = [*RIDE_FIELDS, ARRIVAL, *FACT_PARTITIONS]
 
 FACT_SCHEMA = T.StructType(
     list(RIDE_SCHEMA.fields)
     + [
+        T.StructField(ARRIVAL, T.TimestampType(), True),
         T.StructField("event_date", T.DateType(), True),
         T.StructField("batch_id", T.LongType(), True),
     ]

@@ -15,8 +15,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.schema import RIDE_FIELDS, STORED_RIDE_COLUMNS
+from ridelake.functions.schema import FACT_PARTITIONS, RIDE_FIELDS, STORED_RIDE_COLUMNS
 from ridelake.plans import daily, reports
+from ridelake.plans.intake import intake_to_mart as run_intake_to_mart
 from ridelake.plans.reports import EVENT_DATE_SQL_EXPR, FRESH_REVENUE_SQL, LATE_RIDES_AUDIT_SQL, RUN_DATE
 from ridelake.sinks import archive as archive_sink
 from ridelake.sinks.catalog import ensure_tables as create_tables
@@ -24,6 +25,7 @@ from ridelake.sinks.fact_table import read_rejects, write_ride_batch
 from ridelake.sinks.layout import compact_partitions, layout_order_stats, write_time_ordered
 from ridelake.sinks.mart import load_mart
 from ridelake.sinks.mart import upsert_revenue as upsert_into_mart
+from ridelake.sinks.repair import deduplicate_rides
 from ridelake.sinks.topic import publish_to_folder
 from ridelake.sources.tables import read_fact_table, read_mart, read_table
 from ridelake.sources.topic import message_file_stream, payload_file_stream
@@ -38,6 +40,7 @@ from ridelake.streaming.intake import (
     start_intake,
 )
 from ridelake.streaming.intake import intake_batch as run_intake_batch
+from ridelake.streaming.revenue import start_revenue
 from ridelake.workspace import materialize, scratch_path
 
 log = logging.getLogger(__name__)
@@ -58,7 +61,7 @@ MART_RESULT_COLUMNS = ["driver_id", "calc_date", "total_rides", "total_revenue"]
 
 
 def _fact(spark: SparkSession, path: str) -> DataFrame:
-    return read_fact_table(spark, path)
+    return read_fact_table(spark, path).select(*RIDE_FIELDS, *FACT_PARTITIONS)
 
 
 def _rejects(spark: SparkSession, path: str, extra: list[str]) -> DataFrame:
@@ -157,6 +160,14 @@ def fact_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*STORED_RIDE_COLUMNS)
 
 
+def fact_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the rides by event date, keep one copy of each ride event, read the table back."""
+    path = f"{scratch_path(spark, 'fact_deduplication')}/rides"
+    write_time_ordered(read_table(spark, tables_dir, "realtime_rides"), path)
+    deduplicate_rides(spark, path, ["event_date"])
+    return spark.read.parquet(path).select(*STORED_RIDE_COLUMNS)
+
+
 # Raw archive ------------------------------------------------------------------------
 
 
@@ -228,6 +239,13 @@ def _intake(spark: SparkSession, tables_dir: str, label: str) -> IntakePaths:
     return paths
 
 
+def intake_to_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take every posted body through intake, topic and fact table to an empty mart; return the mart."""
+    work = scratch_path(spark, "intake_to_mart")
+    run_intake_to_mart(read_table(spark, tables_dir, "ride_payloads"), work, BULK_BATCH_ID)
+    return read_mart(spark, f"{work}/mart").select(*MART_RESULT_COLUMNS)
+
+
 def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes the message of each accepted body to a topic folder; returns them with their payload ids."""
     messages = materialize(reports.publish_events(spark, tables_dir))
@@ -321,6 +339,16 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fact(spark, f"{work}/fact")
 
 
+def stream_driver_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the revenue stream over the topic, from an empty mart; return the mart."""
+    work = scratch_path(spark, "stream_driver_revenue")
+    query = start_revenue(
+        _message_stream(spark, tables_dir), f"{work}/figures", f"{work}/mart", f"{work}/checkpoint", trigger=AVAILABLE_NOW
+    )
+    run_to_completion(query)
+    return read_mart(spark, f"{work}/mart").select(*MART_RESULT_COLUMNS)
+
+
 class SimulatedCrash(RuntimeError):
     """Raised by a recovery drill after a batch's files are written, before its commit."""
 
@@ -470,6 +498,11 @@ REVENUE_BACKFILL_SQL = _upserted_sql(_fresh_sql("calc_date BETWEEN DATE '2026-03
 LATE_DATE_RERUN_SQL = _upserted_sql(_fresh_sql(f"calc_date IN ({_late_dates_sql()})"))
 
 _EVENT_DATE = EVENT_DATE_SQL_EXPR
+FACT_DEDUPLICATION_SQL = (
+    "SELECT ride_id, driver_id, client_id, status, fare_amount, event_timestamp, ingested_at, batch_id FROM realtime_rides "
+    "QUALIFY row_number() OVER (PARTITION BY ride_id, driver_id, client_id, status, fare_amount, event_timestamp "
+    "ORDER BY ingested_at, batch_id) = 1"
+)
 TIME_ORDERED_LAYOUT_SQL = (
     f"SELECT {_EVENT_DATE} AS event_date, count(*) AS rows, CAST(0 AS BIGINT) AS out_of_order "
     f"FROM realtime_rides GROUP BY {_EVENT_DATE}"

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelake.functions.schema import FACT_COLUMNS, FACT_PARTITIONS, FACT_SCHEMA, RIDE_FIELDS
+from ridelake.functions.schema import ARRIVAL, FACT_COLUMNS, FACT_PARTITIONS, FACT_SCHEMA, RIDE_FIELDS
 from ridelake.operators.checks import rejected_rows, stored_rows, with_checks
+from ridelake.sources.tables import is_missing
 
 log = logging.getLogger(__name__)
 
@@ -76,42 +77,44 @@ def ensure_partitioned(spark: SparkSession, schema: StructType | str, partitions
     spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partitions).parquet(path)
 
 
-def is_missing(error: AnalysisException) -> bool:
-    return error.getCondition() == "PATH_NOT_FOUND"
-
-
-def _batch_dates(spark: SparkSession, path: str, batch_id: int) -> set[str]:
+def _held_dates(spark: SparkSession, path: str, batch_id: int, schema: StructType, date: str) -> set[str]:
     """Date folders that hold the batch already; only a rewritten batch has any."""
-    root = path.rstrip("/")
-    folders = f"{root}/event_date=*/batch_id={int(batch_id)}"
+    folders = f"{path}/{date}=*/batch_id={int(batch_id)}"
     try:
-        held = spark.read.schema(FACT_SCHEMA).option("basePath", root).parquet(folders)
+        return _dates(spark.read.schema(schema).option("basePath", path).parquet(folders), date)
     except AnalysisException as error:
         if is_missing(error):
             return set()
         raise
-    return _dates(held)
 
 
-def _dates(rows: DataFrame) -> set[str]:
-    return {r[0] for r in rows.select(F.col("event_date").cast("string")).distinct().collect()}
+def _dates(rows: DataFrame, date: str) -> set[str]:
+    return {r[0] for r in rows.select(F.col(date).cast("string")).distinct().collect()}
 
 
-def _empty_dates(spark: SparkSession, path: str, batch_id: int, earlier: set[str], stored: DataFrame) -> None:
-    """Replace the batch's rows by none on dates that its new rows lack."""
-    nothing = spark.createDataFrame([], FACT_SCHEMA).drop(*FACT_PARTITIONS)
-    for date in sorted(earlier - _dates(stored)):
-        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/event_date={date}/batch_id={int(batch_id)}")
+def replace_dated_batch(rows: DataFrame, path: str, batch_id: int, schema: StructType, date: str = "event_date") -> set[str]:
+    """Write ``rows`` as all that a table partitioned by (``date``, ``batch_id``) holds of a batch.
 
-
-def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str], fmt: str = "parquet") -> None:
+    Dates that the batch held before and that the new rows lack are left empty, and returned as text.
+    """
+    spark, path = rows.sparkSession, path.rstrip("/")
+    earlier = _held_dates(spark, path, batch_id, schema, date)
+    partitions = [date, "batch_id"]
     (
-        df.write.mode("overwrite")
+        rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        .select(*schema.fieldNames())
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
-        .format(fmt)
-        .save(path)
+        .parquet(path)
     )
+    if not earlier:
+        return earlier
+    emptied = earlier - _dates(rows, date)
+    nothing = spark.createDataFrame([], schema).drop(*partitions)
+    for day in sorted(emptied):
+        nothing.write.mode("overwrite").parquet(f"{path}/{date}={day}/batch_id={int(batch_id)}")
+    return emptied
 
 
 def write_ride_batch(
@@ -126,11 +129,14 @@ def write_ride_batch(
     Columns other than the six ride fields (for example ``msg_partition`` and
     ``msg_offset``) are kept in the rejects so that a refused message can be traced.
     Whatever the batch id held before is replaced, also dates that the new rows lack; an
-    empty batch leaves none. A write error propagates, so a streaming batch fails and is
-    replayed rather than committed without its rows.
+    empty batch leaves none. Rides without an ``ingested_at`` are stored with a null arrival time.
+    A write error propagates, so a streaming batch fails and is replayed rather than committed
+    without its rows.
     """
     spark = rides.sparkSession
-    extra = [c for c in rides.columns if c not in RIDE_FIELDS and c not in ("event_date", "batch_id")]
+    extra = [c for c in rides.columns if c not in FACT_COLUMNS]
+    if ARRIVAL not in rides.columns:
+        rides = rides.withColumn(ARRIVAL, F.lit(None).cast("timestamp"))
     checked = with_checks(rides).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
     if cache:
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
@@ -143,10 +149,7 @@ def write_ride_batch(
         # columns anyway, so this only extends that sort.
         # Rebalanced by date first: small dates get one file each, large ones are split over tasks.
         stored = stored.hint("rebalance", "event_date").sortWithinPartitions(*FACT_PARTITIONS, "event_timestamp")
-        earlier = _batch_dates(spark, fact_path, batch_id)
-        _overwrite_partitions(stored, fact_path, FACT_PARTITIONS)
-        if earlier:
-            _empty_dates(spark, fact_path, batch_id, earlier, stored)
+        replace_dated_batch(stored, fact_path, batch_id, FACT_SCHEMA)
         rejects = rejected_rows(checked).select(*extra, *RIDE_FIELDS, "reasons", "batch_id")
         overwrite_batch(rejects, rejects_path, batch_id)
         return BatchWrite(int(batch_id), empty)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.functions.schema import MART_COLUMNS, MART_PARTITION, MART_SCHEMA, ddl
 from ridelake.operators.merge import check_keys, merged_partitions
-from ridelake.sources.tables import read_mart
+from ridelake.sources.tables import is_missing, read_mart
 from ridelake.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,9 @@ def mart_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.schema(MART_SCHEMA).parquet(path)
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return False
 
 

@@ -8,14 +8,21 @@ column choices into the Parquet scan (``PushedFilters`` and ``ReadSchema`` in th
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridelake.functions.schema import FACT_COLUMNS, FACT_SCHEMA, MART_SCHEMA
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """True if a read failed because nothing lies at its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -40,25 +47,31 @@ def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 
 
-def read_fact_dates(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame:
-    """Only the given event dates of a fact table, listing only their partition folders.
+def read_dates(spark: SparkSession, path: str, days: Iterable[dt.date], schema: StructType, column: str) -> DataFrame:
+    """Only the given dates of a table partitioned first by the date ``column``, listing only their folders.
 
-    A streaming fact table gains a ``batch_id`` folder per micro-batch, so reading the
+    A table written by a stream gains a ``batch_id`` folder per micro-batch, so reading the
     whole table path would first list every partition of every date. A brace glob over
-    the wanted ``event_date`` folders, with ``basePath`` set so the partition columns
+    the wanted date folders, with ``basePath`` set so the partition columns
     are kept, lists just those. Dates without a folder contribute no rows; a missing
     table is an error.
     """
+    root, days = path.rstrip("/"), sorted({d.isoformat() for d in days})
     if not days:
-        return spark.createDataFrame([], FACT_SCHEMA)
-    root = path.rstrip("/")
-    pattern = f"{root}/event_date={{{','.join(d.isoformat() for d in sorted(set(days)))}}}"
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema)
     try:
-        return (
-            spark.read.schema(FACT_SCHEMA).option("basePath", root).parquet(pattern).select(*FACT_COLUMNS)
-        )
-    except AnalysisException:
-        return read_fact_table(spark, root).where(F.lit(False))
+        found = reader.option("basePath", root).parquet(f"{root}/{column}={{{','.join(days)}}}")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        found = reader.parquet(root).where(F.lit(False))
+    return found.select(*schema.fieldNames())
+
+
+def read_fact_dates(spark: SparkSession, path: str, days: Iterable[dt.date]) -> DataFrame:
+    """Only the given event dates of a fact table."""
+    return read_dates(spark, path, days, FACT_SCHEMA, "event_date")
 
 
 def read_jdbc_rides(

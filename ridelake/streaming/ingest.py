@@ -14,12 +14,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ridelake.functions.schema import ARRIVAL
 from ridelake.operators.parsing import parse_and_clean
 from ridelake.sinks.archive import read_archive_text
 from ridelake.sinks.fact_table import bind_checkpoint, bound_checkpoint, write_ride_batch
 from ridelake.streaming import apply_trigger
 
 TRACE_COLUMNS = ("msg_partition", "msg_offset")
+ARRIVED = "msg_ts"
+
+
+def cleaned_rides(messages: DataFrame) -> DataFrame:
+    """Parsed and cleaned rides with their place in the topic and, as ``ingested_at``, their arrival time there."""
+    keep = [c for c in (*TRACE_COLUMNS, ARRIVED) if c in messages.columns]
+    return parse_and_clean(messages, keep=keep).withColumnRenamed(ARRIVED, ARRIVAL)
 
 
 def ingest_batch_writer(
@@ -54,9 +62,7 @@ def start_ingest(
     if not checkpoint:
         raise ValueError("the ingest stream needs a checkpoint path")
     bind_checkpoint(messages.sparkSession, fact_path, checkpoint)
-    keep = [c for c in TRACE_COLUMNS if c in messages.columns]
-    cleaned = parse_and_clean(messages, keep=keep)
-    writer = cleaned.writeStream.foreachBatch(ingest_batch_writer(fact_path, rejects_path, after_write)).option(
+    writer = cleaned_rides(messages).writeStream.foreachBatch(ingest_batch_writer(fact_path, rejects_path, after_write)).option(
         "checkpointLocation", checkpoint
     )
     if query_name:
@@ -74,8 +80,7 @@ def ingest_batch(messages: DataFrame, fact_path: str, rejects_path: str, batch_i
     """
     if batch_id >= 0 and bound_checkpoint(messages.sparkSession, fact_path) is not None:
         raise ValueError(f"{fact_path} is written by a stream: batch id {batch_id} could be one of its own; use a negative id")
-    keep = [c for c in TRACE_COLUMNS if c in messages.columns]
-    write_ride_batch(parse_and_clean(messages, keep=keep), batch_id, fact_path, rejects_path, cache=False)
+    write_ride_batch(cleaned_rides(messages), batch_id, fact_path, rejects_path, cache=False)
 
 
 def replay_archive(spark, archive_path: str, fact_path: str, rejects_path: str, batch_id: int) -> None:

@@ -30,6 +30,7 @@ CASES = {
     "revenue_backfill": (runs.revenue_backfill, runs.REVENUE_BACKFILL_SQL),
     "late_date_rerun": (runs.late_date_rerun, runs.LATE_DATE_RERUN_SQL),
     "time_ordered_layout": (runs.time_ordered_layout, runs.TIME_ORDERED_LAYOUT_SQL),
+    "fact_deduplication": (runs.fact_deduplication, runs.FACT_DEDUPLICATION_SQL),
     "fact_compaction": (runs.fact_compaction, runs.FACT_COMPACTION_SQL),
     "archive_time_layout": (runs.archive_time_layout, runs.ARCHIVE_TIME_LAYOUT_SQL),
     "stream_source": (runs.stream_source, runs.STREAM_SOURCE_SQL),
