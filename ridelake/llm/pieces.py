@@ -11,6 +11,7 @@ agenda gives for the new words of an Arrow batch is checked against the sentence
 from __future__ import annotations
 
 import codecs
+import gc
 import re
 from array import array
 from collections.abc import Iterator
@@ -28,6 +29,8 @@ from ridelake.llm.vocabulary import Remembered, slices, tokenizer_file
 
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
+#: Words of up to this many characters keep their agenda in a list; ``NEVER`` is the rank of what is no piece.
+SHORT_WORD, NEVER = 40, 1 << 60
 #: Texts of about this length are cut into words at once.
 SLICE_CHARACTERS = 1_000_000
 #: Ways to cut a text: at white space, and also between letters and other characters.
@@ -73,6 +76,8 @@ class PieceVocabulary:
     def merge(self, word: str) -> list[int]:
         """The ids of a word whose white space is marked, from the agenda of its symbol pairs."""
         rank, end = self.ranks.get, len(word)
+        if end <= SHORT_WORD:
+            return self._ids(self._merged_short([*word], rank))
         symbols: list[str] = list(word)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         # Entries are rank * end + left; one whose symbols have changed since is passed over.
@@ -92,8 +97,28 @@ class PieceVocabulary:
                     heappush(agenda, r * end + left)
             if (previous := before[left]) >= 0 and (r := rank(symbols[previous] + symbols[left])) is not None:
                 heappush(agenda, r * end + previous)
+        return self._ids([symbol for symbol in symbols if symbol])
+
+    @staticmethod
+    def _merged_short(symbols: list[str], rank) -> list[str]:
+        """The same for few symbols, whose agenda is a list by place: looking through it beats a heap."""
+        agenda = [rank(pair, NEVER) for pair in map(add, symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) != NEVER:
+            left = agenda.index(best)
+            symbols[left] += symbols.pop(left + 1)
+            del agenda[left]
+            if left:
+                agenda[left - 1] = rank(symbols[left - 1] + symbols[left], NEVER)
+            if left < len(agenda):
+                agenda[left] = rank(symbols[left] + symbols[left + 1], NEVER)
+        return symbols
+
+    def _ids(self, symbols: list[str]) -> list[int]:
         ids = self.pieces
-        return [i for symbol in symbols if symbol for i in ((ids[symbol],) if symbol in ids else self._fallback(symbol))]
+        try:
+            return [ids[symbol] for symbol in symbols]
+        except KeyError:
+            return [i for symbol in symbols for i in ((ids[symbol],) if symbol in ids else self._fallback(symbol))]
 
     def _fallback(self, character: str) -> list[int]:
         return [self.bytes[byte] for byte in character.encode()] if self.bytes else [self.unknown]
@@ -139,11 +164,15 @@ def piece_ids(text: Column | str, vocabulary: str = VOCABULARY, folder: str | No
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         own = loaded(tokenizer_file(vocabulary, folder))
-        ids = list(own.encode([text or "" for text in texts.to_pylist()]))
+        gc.disable()  # nothing here forms cycles, and each collection would go through all words remembered
+        try:
+            ids = list(own.encode([text or "" for text in texts.to_pylist()]))
+        finally:
+            gc.enable()
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
-    return encode(text)
+    return encode.asNondeterministic()(text)  # or Spark would encode again for each use of the ids
 
 
 def piece_text(ids: Column | str, vocabulary: str = VOCABULARY, folder: str | None = None) -> Column:
