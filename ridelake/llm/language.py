@@ -98,13 +98,17 @@ class Labeller:
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        self.table = np.zeros((0, len(model.languages) + 1), np.float32)
+        self.table = np.zeros((1024, len(model.languages) + 1), np.float32)
         self.rows = Remembered(self._add)
 
     def _add(self, words: list[str]) -> range:
-        kept = self.table if self.rows else self.table[:0]
-        self.table = np.concatenate([kept, self.model.score_words(words)])
-        return range(len(kept), len(self.table))
+        first, end = len(self.rows), len(self.rows) + len(words)
+        if end > len(self.table):
+            longer = np.zeros((2 * end, self.table.shape[1]), np.float32)
+            longer[:first] = self.table[:first]
+            self.table = longer
+        self.table[first:end] = self.model.score_words(words)
+        return range(first, end)
 
     def label(self, texts: list[str]) -> list[tuple[str, float, list[dict]]]:
         found = [t.split() for t in texts]

@@ -3,14 +3,14 @@
 Each distinct set of word shingles gets a signature of many universal hash minima. Bands of the
 signature deal the sets into buckets, where sets that are alike are likely to meet. First every
 set is compared with its bucket's first one. That joins most copies, and pairs inside a component
-need no further look. Buckets that still hold several components are then searched for pairs across
-them, in cells of limited size. Pairs are checked on signatures, then on the lowest hashes of both
-sets, which are all of them for most texts. What passes is confirmed on the full sets.
+need no further look. Buckets that still hold several components are then searched for links across
+them, in cells of limited size that hold the full sets. Pairs are checked on signatures first, and
+a cell returns only links that join two of its components, which leads to the same groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,10 +27,8 @@ BANDS, BAND_MINIMA = 32, 4
 MINIMA = BANDS * BAND_MINIMA
 #: Equal minima below which a pair is not looked at: 4.5 standard errors under 75%.
 LEAST_EQUAL_MINIMA = 74
+#: A cell holds up to about twice as many sets, and fewer if they have over 1,000 shingles each.
 CELL_SETS = 1000
-#: Hashes of a set that its cells hold. Smaller sets are compared exactly, larger ones by an estimate.
-LOWEST_HASHES = 512
-FILTER_BITS = 1 << 23
 _FACTORS = ODD[100 : 100 + MINIMA, None].astype(np.uint32)
 _TERMS = (ODD[300 : 300 + MINIMA, None] >> U64(32)).astype(np.uint32)
 
@@ -85,96 +83,46 @@ def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[linked, ["a", "b"]]
 
 
-def _likely(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All wanted documents and some others, so that few texts are moved to join the two.
-
-    A bitmap of fixed size marks the hashes of wanted ids. The more there are, the more others pass.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
-    marked = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for row in marked.collect():
-        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    bits = bits.ravel()
-
-    def is_marked(places: pd.Series) -> pd.Series:
-        at = places.fillna(1).to_numpy(np.int64) - 1
-        return pd.Series((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
-
-    return documents.where(F.pandas_udf(is_marked, "boolean")(place))
-
-
 def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) of document ids whose full shingle sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = _likely(documents.select("doc_id", "text"), wanted).join(wanted, "doc_id", "left_semi")
+    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
     with_b = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     both = with_b.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     return both.select("a", "b", "text_a", "text_b").mapInPandas(_confirm, "a long, b long")
 
 
-def _lowest_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"node": batch["doc_id"], "shingles": [shingle_set(text).tobytes() for text in batch["text"]]})
+
+
+def _links_across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For the sets of each cell: links (a, b) that join its components as far as any do."""
     for batch in batches:
-        lowest = [(shingle_set(text)[:LOWEST_HASHES] >> U64(32)).astype(np.uint32).tobytes() for text in batch["text"]]
-        yield pd.DataFrame({"node": batch["doc_id"], "lowest": lowest})
-
-
-class _Cell:
-    """Compares sets by signatures and lowest hashes."""
-
-    def __init__(self, signatures: np.ndarray, lowest: np.ndarray):
-        self.minima = np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, MINIMA)
-        self.bands = self.minima.view(np.uint64)  # the four minima of a band as one number
-        hashes = [np.frombuffer(x, np.uint32) for x in lowest]
-        sizes = np.array([len(h) for h in hashes])
-        values, codes = np.unique(np.concatenate(hashes), return_inverse=True)
-        self.none = len(values)
-        self.codes = np.full((len(sizes), sizes.max()), self.none, np.int32)
-        self.codes[np.arange(sizes.max()) < sizes[:, None]] = codes
-        #: Up to this code all hashes of a set are known.
-        self.known = np.where(sizes < LOWEST_HASHES, self.none - 1, self.codes[:, -1])
-
-    def alike(self, i: int, others: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the others that may be linked with set i, and their numbers of equal minima."""
-        equal = np.count_nonzero(self.minima[others] == self.minima[i], axis=1)
-        others, equal = others[equal >= LEAST_EQUAL_MINIMA], equal[equal >= LEAST_EQUAL_MINIMA]
-        # A pair that shares several buckets is looked at in the first of them.
-        first = (self.bands[others] == self.bands[i]).argmax(axis=1) == band
-        others, equal = others[first], equal[first]
-        known = np.minimum(self.known[i], self.known[others])
-        own = np.zeros(self.none + 1, bool)
-        own[self.codes[i]] = True
-        theirs = self.codes[others]
-        within = theirs <= known[:, None]
-        shared = np.count_nonzero(own[theirs] & within, axis=1)
-        union = np.count_nonzero(self.codes[i] <= known[:, None], axis=1) + np.count_nonzero(within, axis=1) - shared
-        # Two for hashes that collide; 4.5 standard errors where only a part of the sets is known.
-        slack = 2 + np.where(known < self.none - 1, 1.95 * np.sqrt(union), 0)
-        likely = 100 * (shared + slack) >= LEAST_SIMILARITY * union
-        return others[likely], equal[likely]
-
-
-def _cross_pairs(partners: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """For the sets of each cell: candidates across components, each set's most similar ones first."""
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [np.zeros((3, 0), np.int64)]
-            for row in batch.itertuples():
-                nodes, labels, tiles, one_tile = row.nodes, row.labels, row.tiles, row.x == row.y
-                cell = _Cell(row.signatures, row.lowest)
-                for i in range(len(nodes) - 1):
-                    apart = (labels[i + 1 :] != labels[i]) & (one_tile | (tiles[i + 1 :] != tiles[i]))
-                    others, equal = cell.alike(i, np.flatnonzero(apart) + i + 1, row.band)
-                    best = others[np.argsort(-equal, kind="stable")[:partners]]
-                    pair = np.minimum(nodes[best], nodes[i]), np.maximum(nodes[best], nodes[i])
-                    found.append(np.stack([*pair, np.full(len(best), len(others) > partners)]))
-            a, b, more = np.concatenate(found, axis=1)
-            yield pd.DataFrame({"a": a, "b": b, "more": more.astype(bool)}).drop_duplicates()
-
-    return search
+        found = []
+        for row in batch.itertuples():
+            nodes, tiles, one_tile = row.nodes, row.tiles, row.x == row.y
+            minima = np.frombuffer(b"".join(row.signatures), np.uint16).reshape(-1, MINIMA)
+            bands = minima.view(np.uint64)  # the four minima of a band as one number
+            sets = [np.frombuffer(x, np.uint64) for x in row.sets]
+            values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+            codes = np.split(codes, np.cumsum([len(own) for own in sets])[:-1])
+            group, is_own = np.array(row.labels), np.zeros(len(values), bool)
+            for i in range(len(nodes) - 1):
+                others = np.flatnonzero((group[i + 1 :] != group[i]) & (one_tile | (tiles[i + 1 :] != tiles[i]))) + i + 1
+                others = others[np.count_nonzero(minima[others] == minima[i], axis=1) >= LEAST_EQUAL_MINIMA]
+                # A pair that shares several buckets is looked at in the first of them.
+                others = others[(bands[others] == bands[i]).argmax(axis=1) == row.band]
+                is_own[codes[i]] = True
+                for j in others:
+                    if group[j] != group[i]:
+                        shared = np.count_nonzero(is_own[codes[j]])
+                        if 100 * shared >= LEAST_SIMILARITY * (len(codes[i]) + len(codes[j]) - shared):
+                            found.append((nodes[i], nodes[j]))
+                            group[group == group[j]] = group[i]
+                is_own[codes[i]] = False
+        yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -187,34 +135,25 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     sketches = materialize(documents.select("doc_id", "text").mapInPandas(_sketch, "doc_id long, n_shingles long, set_id binary, signature binary"))
     sets = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("node"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("n_shingles").alias("size")
     )
     width = 2 * BAND_MINIMA
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(BANDS)])
-    buckets = sets.select("node", F.posexplode(bands).alias("band", "bucket"))
-    crowded = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(buckets.join(crowded, "bucket"))
+    buckets = sets.select("node", "size", F.posexplode(bands).alias("band", "bucket"))
+    load = F.greatest(F.count("*"), F.sum("size") / 1000)
+    crowded = buckets.groupBy("bucket").agg(F.min("node").alias("first"), (load / CELL_SETS).alias("load"), F.count("*").alias("n"))
+    members = materialize(buckets.drop("size").join(crowded.where("n > 1").drop("n"), "bucket"))
 
-    tested = materialize(members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
-    links = materialize(_confirmed(tested, documents))
+    stars = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    links = materialize(_confirmed(stars, documents))
     labels = connected_components(links)
     members = materialize(_in_mixed_buckets(members, labels))
     mixed = members.select(F.col("node").alias("doc_id")).distinct()
-    texts = _likely(documents.select("doc_id", "text").dropna(), mixed).join(mixed, "doc_id", "left_semi")
-    profiles = materialize(texts.mapInPandas(_lowest_hashes, "node long, lowest binary").join(sets.select("node", "signature"), "node"))
-    partners = 1  # one link joins two components, so most pairs never need a look
-    while True:
-        pairs = _across_components(members, profiles, partners)
-        new = materialize(pairs.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"))
-        found = materialize(_confirmed(new, documents))
-        tested = tested.union(new)
-        if not found.isEmpty():
-            links = links.union(found)
-            labels = connected_components(links)
-        if pairs.where("more").isEmpty():
-            break
-        members = materialize(_in_mixed_buckets(members, labels))
-        partners *= 16
+    texts = documents.select("doc_id", "text").dropna().join(mixed, "doc_id", "left_semi")
+    profiles = texts.mapInPandas(_full_sets, "node long, shingles binary").join(sets.select("node", "signature"), "node")
+    found = materialize(_across_components(members, profiles))
+    if not found.isEmpty():
+        labels = connected_components(links.union(found))
 
     component = F.coalesce("component", "node")
     by_set = sets.select("set_id", "node").join(labels, "node", "left").select("set_id", component.alias("component_id"))
@@ -227,26 +166,26 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 def _in_mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of buckets that hold several components, each with its component as ``label``."""
     labelled = members.join(labels, "node", "left").select(
-        "bucket", "band", "n", "node", F.coalesce("component", "node").alias("label")
+        "bucket", "band", "load", "node", F.coalesce("component", "node").alias("label")
     )
     mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     return labelled.join(mixed.select("bucket"), "bucket")
 
 
-def _across_components(members: DataFrame, profiles: DataFrame, partners: int) -> DataFrame:
-    """Pairs (a, b) that share a bucket but no component; ``more`` tells that a set has further ones."""
-    tiles = F.ceil(F.col("n") / CELL_SETS).cast("int")
+def _across_components(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Links (a, b) between sets that share a bucket but no component."""
+    tiles = F.ceil("load").cast("int")
     tile = F.pmod(F.xxhash64("node"), tiles).cast("int")
     other = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other")  # every tile meets every other
     cells = members.select("bucket", "band", "node", "label", tile.alias("tile"), other).withColumns(
         {"x": F.least("tile", "other"), "y": F.greatest("tile", "other")}
     )
     # A cell holds two tiles at most, so its lists are short.
-    lists = {"nodes": "node", "labels": "label", "tiles": "tile", "signatures": "signature", "lowest": "lowest"}
+    lists = {"nodes": "node", "labels": "label", "tiles": "tile", "signatures": "signature", "sets": "shingles"}
     listed = cells.join(profiles, "node").groupBy("bucket", "band", "x", "y").agg(
         *[F.collect_list(column).alias(name) for name, column in lists.items()]
     )
-    return materialize(listed.drop("bucket").mapInPandas(_cross_pairs(partners), "a long, b long, more boolean"))
+    return listed.drop("bucket").mapInPandas(_links_across, "a long, b long")
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

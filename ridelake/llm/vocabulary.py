@@ -43,7 +43,7 @@ class Remembered(dict):
             return list(map(self.__getitem__, pieces))
 
 
-def slices(texts: list[str], characters: int = 8_000_000) -> Iterator[list[str]]:
+def slices(texts: list[str], characters: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in order, in lists of limited total length, however long the batch is."""
     part, held = [], 0
     for text in texts:
