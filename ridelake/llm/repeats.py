@@ -3,13 +3,18 @@
 Every window of 400 bytes has an anchor, the position in it whose next bytes hash lowest. Equal
 windows have equal bytes at their anchors, so only windows with the same anchor key need to be
 compared, and there is one anchor for well over a hundred windows. Neighbouring windows with a
-common anchor form a stretch. Most stretches are decided by counting keys and whole stretches; the
-text of the others, which lie where a repeated passage begins, ends or was edited, is compared window by window.
+common anchor form a stretch.
+
+Stretches are decided by counting hashes. One that occurs twice as a whole is repeated in full, and one whose
+core, the bytes that all of its windows share, occurs in no other is unique in full. The others lie where
+a repeated passage begins, ends or was edited. They are cut into parts by the windows' distance from the anchor,
+and each part is decided in the same way, down to single windows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,18 +26,18 @@ from ridelake.workspace import scratch_path
 
 WINDOW_BYTES = 400
 KEY_BYTES = 48
-#: Stretches of one key that are compared together; more are compared through a join on each window.
-CELL_STRETCHES = 1000
+#: How many distances from the anchor a part covers, at each step of the refinement.
+PART_WINDOWS = (48, 7, 1)
 PART_BYTES = 1 << 22
 _PLACE = U64((1 << 24) - 1)
-SPAN = "text_id binary, start long, stop long"
+_STRETCH = "text_id binary, core long, whole long, first long, last long, anchor long, parent long"
 
 
 def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Key, hash, first and last window start of each stretch; a short text has none."""
+    """Key, hash, first and last window start and anchor of each stretch; a short text has none."""
     starts = len(data) - WINDOW_BYTES + 1
     if starts <= 0:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
     hashes = Prefixes(data)
     places = np.arange(len(data) - KEY_BYTES + 1)
     keys = mix(hashes.of(places, places + KEY_BYTES))
@@ -47,7 +52,7 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.diff(anchors, prepend=-1))
     last = np.append(first[1:], starts) - 1
     whole = mix(hashes.of(first, last + WINDOW_BYTES), 1) + (last - first).astype(np.uint64)
-    return keys[anchors[first]], whole, first, last
+    return keys[anchors[first]], whole, first, last, anchors[first]
 
 
 def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -57,75 +62,80 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for text_id, text in zip(batch["text_id"][at : at + 500], batch["text"][at : at + 500]):
                 for begin in range(0, max(len(text) - WINDOW_BYTES + 1, 0), PART_BYTES):
                     data = np.frombuffer(text, np.uint8)[begin : begin + PART_BYTES + WINDOW_BYTES - 1]
-                    key, whole, first, last = stretches(data)
+                    key, whole, first, last, anchor = stretches(data)
                     found.append(pd.DataFrame({
-                        "text_id": [text_id] * len(key), "key": key.view(np.int64), "whole": whole.view(np.int64),
-                        "first": first + begin, "last": last + begin,
+                        "text_id": [text_id] * len(key), "core": key.view(np.int64), "whole": whole.view(np.int64),
+                        "first": first + begin, "last": last + begin, "anchor": anchor + begin, "parent": 0,
                     }))
             if found:
                 yield pd.concat(found, ignore_index=True)
 
 
-def window_hashes(text: bytes) -> np.ndarray:
-    data = np.frombuffer(text, np.uint8)
-    starts = np.arange(len(data) - WINDOW_BYTES + 1)
-    return mix(Prefixes(data).of(starts, starts + WINDOW_BYTES), 2)
+def _parts(windows: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Cuts stretches, given with their bytes, into parts of ``windows`` distances from the anchor."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sizes = batch["text"].map(len).to_numpy(np.int64)
+            first, anchor = batch["first"].to_numpy(), batch["anchor"].to_numpy()
+            hashes = Prefixes(np.frombuffer(b"".join(batch["text"]), np.uint8))
+            farthest = anchor - first
+            nearest = farthest - (sizes - WINDOW_BYTES)
+            count = farthest // windows - nearest // windows + 1
+            row = np.repeat(np.arange(len(batch)), count)
+            part = (nearest // windows - np.cumsum(count) + count)[row] + np.arange(len(row))
+            at = (np.cumsum(sizes) - sizes + farthest)[row]  # the anchors among all bytes
+            near, far = np.maximum(nearest[row], part * windows), np.minimum(farthest[row], part * windows + windows - 1)
+            # The core belongs to the part's full range, so it is the same for stretches that cover it partly.
+            core = mix(hashes.of(at - part * windows, at - part * windows - windows + 1 + WINDOW_BYTES), 2) + part.astype(np.uint64)
+            whole = mix(hashes.of(at - far, at - near + WINDOW_BYTES), 3) + far.astype(np.uint64)
+            yield pd.DataFrame({
+                "text_id": batch["text_id"].to_numpy()[row], "core": core.view(np.int64), "whole": whole.view(np.int64),
+                "first": anchor[row] - far, "last": anchor[row] - near, "anchor": anchor[row], "parent": first[row],
+            })
+
+    return cut
+
+
+def _decide(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stretches that occur twice as a whole, and one of each kind of those that share their core with others only.
+
+    Counts are combined before they are exchanged, and stored, so that joins on a frequent hash can be split.
+    """
+    spark = found.sparkSession
 
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(path := scratch_path(spark, name))
+        return spark.read.parquet(path)
 
-def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of windows that occur twice or more among the stretches of one key."""
-    for batch in batches:
-        found = []
-        for ids, firsts, texts in zip(batch["ids"], batch["firsts"], batch["texts"]):
-            hashes = [window_hashes(t) for t in texts]
-            _, same, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-            repeated = times[same] > 1
-            end = 0
-            for text_id, first, own in zip(ids, firsts, hashes):
-                end += len(own)
-                edges = np.flatnonzero(np.diff(repeated[end - len(own) : end], prepend=False, append=False))
-                found += [(text_id, first + a, first + b - 1 + WINDOW_BYTES) for a, b in zip(edges[::2], edges[1::2])]
-        yield pd.DataFrame(found, columns=["text_id", "start", "stop"])
-
-
-def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for text_id, first, text in zip(batch["text_id"], batch["first"], batch["text"]):
-            hashes = window_hashes(text).view(np.int64)
-            yield pd.DataFrame({"text_id": [text_id] * len(hashes), "start": first + np.arange(len(hashes)), "window": hashes})
+    found = stored(found, "stretches")
+    one = F.min(F.struct("text_id", "first", "last", "anchor", "parent")).alias("one")
+    kinds = stored(found.groupBy("core", "whole").agg(F.count("*").alias("copies"), one), "kinds")
+    differing = kinds.groupBy("core").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low != high")
+    repeated = found.join(kinds.where("copies > 1").select("core", "whole"), ["core", "whole"])
+    return repeated, kinds.join(stored(differing.select("core"), "cores"), "core").select("one.*")
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(text_id, start, stop) of what is covered by windows that start anywhere else too.
 
     ``texts`` has (text_id, text), both binary, where equal texts have equal ids. Spans may overlap.
-    Counts are combined before they are exchanged, and joins on a frequent key can be split.
     """
     spark = texts.sparkSession
-    path = scratch_path(spark, "stretches")
-    texts.mapInPandas(_stretches, "text_id binary, key long, whole long, first long, last long").write.parquet(path)
-    found = spark.read.parquet(path)
-    kinds = found.groupBy("key", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("text_id", "first", "last")).alias("one"))
-    copied = found.join(kinds.where("copies > 1").select("key", "whole"), ["key", "whole"]).select(
-        "text_id", F.col("first").alias("start"), (F.col("last") + WINDOW_BYTES).alias("stop")
-    )
-
-    # Stretches of one key that differ can still have windows in common: one of each kind is compared.
-    several = kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    compared = kinds.join(several, "key").select("key", "kinds", "one.*")
+    start = (F.col("first") - F.col("parent") + 1).cast("int")
     length = (F.col("last") - F.col("first") + WINDOW_BYTES).cast("int")
-    path = scratch_path(spark, "compared")
-    texts.dropDuplicates(["text_id"]).join(compared, "text_id").select(
-        "text_id", "key", "kinds", "first", F.substring("text", (F.col("first") + 1).cast("int"), length).alias("text")
-    ).write.parquet(path)
-    compared = spark.read.parquet(path)
-    few = compared.where(F.col("kinds") <= CELL_STRETCHES).groupBy("key").agg(
-        F.collect_list("text_id").alias("ids"), F.collect_list("first").alias("firsts"), F.collect_list("text").alias("texts")
-    )
-    windows = compared.where(F.col("kinds") > CELL_STRETCHES).mapInPandas(_windows, "text_id binary, start long, window long")
-    twice = windows.groupBy("window").count().where("count > 1").select("window")
-    many = windows.join(twice, "window").select("text_id", "start", (F.col("start") + WINDOW_BYTES).alias("stop"))
-    return copied.distinct().union(few.select("ids", "firsts", "texts").mapInPandas(_compare, SPAN)).union(many)
+    repeated, undecided = _decide(texts.mapInPandas(_stretches, _STRETCH))
+    spans, parents = [repeated], texts.dropDuplicates(["text_id"]).withColumn("parent", F.lit(0).cast("long"))
+    for windows in PART_WINDOWS:
+        path = scratch_path(spark, "undecided")
+        parents.join(undecided, ["text_id", "parent"]).select(
+            "text_id", "first", "anchor", F.substring("text", start, length).alias("text")
+        ).write.parquet(path)
+        cut = spark.read.parquet(path)
+        repeated, undecided = _decide(cut.mapInPandas(_parts(windows), _STRETCH))
+        spans, parents = [*spans, repeated], cut.select("text_id", F.col("first").alias("parent"), "text")
+    every = reduce(DataFrame.union, spans)
+    return every.select("text_id", F.col("first").alias("start"), (F.col("last") + WINDOW_BYTES).alias("stop")).distinct()
 
 
 def _cut(text: bytes, starts: np.ndarray | None, stops: np.ndarray | None) -> tuple[bytes, int]:
