@@ -77,7 +77,7 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.terms: dict[bytes, int] = {}
-        self.items: dict[int, tuple[set, set]] = {}
+        self.items: list[tuple[int, set, set]] = []
         entries: list[np.ndarray] = []
         for item_id, text in items:
             question, answer = (
@@ -89,9 +89,8 @@ class ItemIndex:
                 continue
             shingles = list(zip(*(whole[i:] for i in range(SHINGLE_WORDS))))
             asked = max(len(question) - SHINGLE_WORDS + 1, 0)
-            self.items[item_id] = set(shingles[:asked]), set(shingles[asked:])
+            self.items.append((item_id, set(shingles[:asked]), set(shingles[asked:])))
             entries.append(shingle_codes(np.array(whole)))
-        self.entry_items = np.array(list(self.items), np.int64)
         if entries:
             self._weigh(entries)
 
@@ -115,7 +114,7 @@ class ItemIndex:
         self.blocks = Postings(in_block >> 32, in_block & 0xFFFFFFFF, maxima, len(self.codes))
 
     def retrieve(self, terms: np.ndarray, lengths: np.ndarray) -> list[tuple[int, int]]:
-        """Pairs of a text's position and an item that it may contain, in order."""
+        """Pairs of a text's position and the number of an item that it may contain, in order."""
         text = np.repeat(np.arange(len(lengths)), lengths)
         codes = shingle_codes(terms)
         own = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
@@ -125,19 +124,19 @@ class ItemIndex:
         texts, shingles = keys >> 32, keys & 0xFFFFFFFF
         likely = np.isin(texts, self.blocks.reached(texts, shingles)[0])
         position, entry = self.postings.reached(texts[likely], shingles[likely])
-        return list(zip(position.tolist(), self.entry_items[entry].tolist()))
+        return list(zip(position.tolist(), entry.tolist()))
 
     def leaks(self, texts: list[str]) -> list[list[dict]]:
         """For each text the items that it contains."""
         leaks: list[list[dict]] = [[] for _ in texts]
-        if not len(self.entry_items) or not texts:
+        if not self.items or not texts:
             return leaks
         own = [words(t) for t in texts]
         terms = [np.fromiter(map(self.terms.get, w, repeat(UNKNOWN)), np.int64, len(w)) for w in own]
-        for position, item_id in self.retrieve(np.concatenate(terms), np.array([len(t) for t in terms])):
+        for position, number in self.retrieve(np.concatenate(terms), np.array([len(t) for t in terms])):
             listed = terms[position].tolist()
             shingles = set(zip(*(listed[i:] for i in range(SHINGLE_WORDS))))
-            question, answer = self.items[item_id]
+            item_id, question, answer = self.items[number]
             if len((question | answer) & shingles) >= LEAST_OVERLAP * len(question | answer):
                 leaks[position].append({
                     "item_id": item_id, "question_overlap": len(question & shingles) / max(len(question), 1),
@@ -151,11 +150,11 @@ def find_leaks(text: Column | str, items: DataFrame) -> Column:
 
     Case, punctuation and white space don't count. Items of under five words can't be told from
     chance and are not searched; neither are items with a null id or text. A null text has no leaks.
-    Repeated items count once. The overlaps tell how much of an item's question and answer is there.
+    Repeated items count once; different texts with one id are items of their own. The overlaps tell how much of an item's question and answer is there.
     """
-    items = items.select(F.col("item_id").cast("long"), "text").dropna().dropDuplicates(["item_id"])
+    items = items.select(F.col("item_id").cast("long"), "text").dropna().distinct()
     parts = -(-items.count() // SLICE_ITEMS)
-    part = F.pmod(F.xxhash64("item_id"), F.lit(max(parts, 1)))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(parts, 1)))
     indexes = [ItemIndex(sorted(map(tuple, items.where(part == p).collect()))) for p in range(parts)]
 
     def search(index: ItemIndex) -> Column:

@@ -2,8 +2,8 @@
 
 An instance of this packing problem is just how many pieces of each length there are, so the plan
 is made on that histogram, whose size depends on the sequence length alone. Sets that provably
-dominate every alternative are fixed first, which shrinks the instance; best fit packs the
-remainder. Spark then gives each piece its place in the plan by its number among the pieces
+dominate every alternative are fixed first, which shrinks the instance; best-fit decreasing packs
+the remainder. Spark then gives each piece its place in the plan by its number among the pieces
 of its length.
 """
 
@@ -120,28 +120,86 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def plan_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[Counter, int]]:
-    """Patterns (a multiset of lengths that share a sequence) and how many sequences follow each."""
+    """Patterns (a multiset of lengths that share a sequence) and how many sequences follow each.
+
+    Best-fit decreasing packs what the reduction leaves. Two other plans are made as well, and the one with the
+    fewest sequences is taken: best-fit decreasing of everything, and filling one sequence after another.
+    """
     left = np.zeros(capacity + 1, dtype=np.int64)
     for size, n in histogram.items():
         left[size] = n
-    patterns: list[tuple[Counter, int]] = []
+    rest = left.copy()
+    fixed = reduce_instance(rest, capacity)
+    plans = [fixed + best_fit_decreasing(rest, capacity), best_fit_decreasing(left, capacity), fixed + _fill(rest, capacity)]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _use(left: np.ndarray, sizes: list[int]) -> tuple[Counter, int]:
+    """Takes the pattern out of ``left`` as often as it is there."""
+    pattern = Counter(sizes)
+    times = min(int(left[size]) // n for size, n in pattern.items())
+    for size, n in pattern.items():
+        left[size] -= n * times
+    return pattern, times
+
 
-    def use(sizes: list[int]) -> None:
-        pattern = Counter(sizes)
-        times = min(int(left[s]) // n for s, n in pattern.items())
-        for s, n in pattern.items():
-            left[s] -= n * times
-        patterns.append((pattern, times))
+def reduce_instance(left: np.ndarray, capacity: int) -> list[tuple[Counter, int]]:
+    """Fixes sets of up to three pieces that dominate every other set with their largest piece; ``left`` keeps the rest.
 
+    A set dominates another if the other's pieces can take the places of its own, each place holding what fits into
+    it. Then some best packing has the dominating set in a sequence of its own. As pieces only become fewer, a set that
+    dominates goes on doing so.
+    """
+    patterns = []
     for size in range(capacity, 0, -1):
-        # A piece that fills a sequence alone or with one partner: no other set can do better with it.
-        partner = capacity - size
-        if left[size] and (partner == 0 or partner <= size and left[partner] and (partner != size or left[size] > 1)):
-            use([size, partner] if partner else [size])
+        while left[size] and (chosen := _dominating(left, size, capacity - size)):
+            patterns.append(_use(left, [size, *chosen[0]]))
+    return patterns
+
+
+def _dominating(left: np.ndarray, size: int, room: int) -> list[list[int]]:
+    """The partners that dominate all others of a piece with ``room`` next to it, in a list that is empty without any."""
+    stock = left[: room + 1].copy()
+    if size <= room:
+        stock[size] -= 1
+    fitting = np.flatnonzero(stock)
+    if not fitting.size:
+        return [[]]
+    largest = int(fitting[-1])
+    smallest = np.repeat(fitting[:3], np.minimum(stock[fitting[:3]], 3))[:3]
+    if largest == room or len(smallest) == 1 or smallest[:2].sum() > room:
+        return [[largest]]  # nothing has two partners that it could not replace
+    if len(smallest) == 3 and smallest.sum() <= room:
+        return []
+    # At most two partners fit. The largest one and what fits beside it must be able to replace every pair.
+    beside = [int(x) for x in fitting if x <= room - largest and (x != largest or stock[x] > 1)]
+    lesser = [int(y) for i, y in enumerate(fitting) if (y if stock[y] > 1 else fitting[i + 1] if i + 1 < len(fitting) else room) <= room - y]
+    return [[largest, beside[-1]]] if beside and beside[-1] >= max(lesser, default=0) else []
+
+
+def best_fit_decreasing(left: np.ndarray, capacity: int) -> list[tuple[Counter, int]]:
+    """Packs pieces from the longest down, each into the fullest sequence that has room, many equal ones at once."""
+    open_bins: dict[int, list[tuple[Counter, int]]] = {capacity: []}
+    for size in np.flatnonzero(left)[::-1].tolist():
+        n = int(left[size])
+        while n:
+            room = min(r for r, bins in open_bins.items() if r >= size and (bins or r == capacity))
+            pattern, bins = open_bins[room].pop() if open_bins[room] else (Counter(), n)
+            each = min(room // size, n)
+            filled = min(bins, n // each)
+            if bins > filled and room < capacity:
+                open_bins[room].append((pattern, bins - filled))
+            open_bins.setdefault(room - each * size, []).append((pattern + Counter({size: each}), filled))
+            n -= each * filled
+    return [packed for room, bins in open_bins.items() for packed in bins]
+
+
+def _fill(left: np.ndarray, capacity: int) -> list[tuple[Counter, int]]:
+    """Fills one sequence after another, each from the longest piece left."""
+    left, patterns = left.copy(), []
     while left.any():
-        present = np.flatnonzero(left)
-        largest = int(present[-1])
-        use([largest, *_best_fit(left, largest, capacity - largest)])
+        largest = int(np.flatnonzero(left)[-1])
+        patterns.append(_use(left, [largest, *_best_fit(left, largest, capacity - largest)]))
     return patterns
 
 
