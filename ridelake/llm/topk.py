@@ -8,8 +8,6 @@ no bound reaches the k-th score found so far.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,9 +32,9 @@ def quantise(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(vectors: Iterable[np.ndarray], width: int) -> np.ndarray:
+def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     """Rows of equal width; a shorter vector has zeros at its end."""
-    return np.array([v if len(v) == width else np.pad(v, (0, width - len(v))) for v in vectors], np.int64).reshape(-1, width)
+    return np.array([v if len(v) == width else np.pad(v, (0, width - len(v))) for v in vectors], np.int64).reshape(len(vectors), width)
 
 
 def search_shelf(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> pd.DataFrame:

@@ -64,14 +64,14 @@ def _words_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"word": sorted(set(_WORD.findall(text.lower()))), "toxic": toxic})
 
 
-def fit_toxicity_model(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> ToxicityModel:
-    """Fits on at most ``documents`` rows of (text, toxic 0 or 1); nulls are left out.
+def fit_toxicity_model(labelled: DataFrame) -> ToxicityModel:
+    """Fits on all rows of (text, toxic 0 or 1), so the caller bounds their number; nulls are left out.
 
     The driver receives word statistics of at most FIT_WORDS words, and for each document the
     positions of those words that it has. Without labels of both kinds every score is the share
     of toxic ones.
     """
-    sample = labelled.select("text", "toxic").dropna().limit(documents)
+    sample = labelled.select("text", "toxic").dropna()
     n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     rate = (toxic + 0.5) / (n + 1)
     bias = float(np.log(rate / (1 - rate)))
