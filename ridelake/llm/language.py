@@ -23,6 +23,8 @@ UNDETERMINED = "und"
 FIT_DOCUMENTS = 4000
 #: Log-likelihood that a change of language costs; about two clear words.
 SWITCH_PENALTY = 10.0
+#: Words whose scores a task keeps; they are quick to compute again.
+REMEMBERED_WORDS = 150_000
 #: Character n-grams are counted in so many slots.
 GRAM_LENGTHS, SLOTS = (2, 3, 4), 1 << 16
 #: Code point ranges of scripts: name, first, last.
@@ -99,7 +101,7 @@ class Labeller:
     def __init__(self, model: LanguageModel):
         self.model = model
         self.table = np.zeros((1024, len(model.languages) + 1), np.float32)
-        self.rows = Remembered(self._add)
+        self.rows = Remembered(self._add, REMEMBERED_WORDS)
 
     def _add(self, words: list[str]) -> range:
         first, end = len(self.rows), len(self.rows) + len(words)

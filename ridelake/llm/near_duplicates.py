@@ -140,9 +140,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     width = 2 * BAND_MINIMA
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(BANDS)])
     buckets = sets.select("node", "size", F.posexplode(bands).alias("band", "bucket"))
-    load = F.greatest(F.count("*"), F.sum("size") / 1000)
-    crowded = buckets.groupBy("bucket").agg(F.min("node").alias("first"), (load / CELL_SETS).alias("load"), F.count("*").alias("n"))
-    members = materialize(buckets.drop("size").join(crowded.where("n > 1").drop("n"), "bucket"))
+    members = materialize(buckets.select("node", "bucket").join(_crowded(buckets), "bucket"))
 
     stars = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = materialize(_confirmed(stars, documents))
@@ -163,6 +161,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def _crowded(buckets: DataFrame) -> DataFrame:
+    """Buckets of several sets, with their first set and load. Of those with the same sets only the first band's stays."""
+    load = F.greatest(F.count("*"), F.sum("size") / 1000) / CELL_SETS
+    same = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"sets_{i}") for i in range(2)]
+    found = buckets.groupBy("bucket").agg(
+        F.min("band").alias("band"), F.min("node").alias("first"), load.alias("load"), F.count("*").alias("n"), *same
+    )
+    lowest = F.min(F.struct("band", "bucket", "first", "load")).alias("lowest")
+    return found.where("n > 1").groupBy("n", "sets_0", "sets_1").agg(lowest).select("lowest.*")
+
+
 def _in_mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of buckets that hold several components, each with its component as ``label``."""
     labelled = members.join(labels, "node", "left").select(

@@ -25,18 +25,18 @@ def load_tokenizer(path: str) -> Any:
 
 
 class Remembered(dict):
-    """piece -> result, computed for many new pieces at once; bounded in size."""
+    """piece -> result, computed for many new pieces at once; starts afresh beyond ``most`` pieces."""
 
-    def __init__(self, compute: Callable[[list], Iterable]):
+    def __init__(self, compute: Callable[[list], Iterable], most: int = REMEMBERED):
         super().__init__()
-        self.compute = compute
+        self.compute, self.most = compute, most
 
     def of(self, pieces: list) -> list:
         """The result of each piece, in order."""
         try:
             return list(map(self.__getitem__, pieces))
         except KeyError:
-            if len(self) > REMEMBERED:
+            if len(self) > self.most:
                 self.clear()
             new = [p for p in set(pieces) if p not in self]
             self.update(zip(new, self.compute(new)))
