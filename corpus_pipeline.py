@@ -16,9 +16,17 @@ from ridelake.llm.packing import END_OF_DOCUMENT, cut_pieces, pack, token_ids
 from ridelake.llm.secret_scan import redact, scan_versions
 from ridelake.workspace import materialize, scratch_path
 
+#: Rows that a Python worker gets at once. Texts may be long, and each executor has several workers.
+BATCH_ROWS = 1000
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def keep_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps documents with letters, as the others are in no language."""
+    _in_small_batches(spark)
     model = fit_language_model(docs)
     if not model.languages:  # without labels no language can be told, but letters can
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -30,6 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Rows that share an id but not the text are documents of their own. Rows without an id all stay.
     """
+    _in_small_batches(spark)
     rows = _number_texts(docs.where("doc_id is not null"))
     groups = near_duplicate_groups(rows.select(F.col("text_id").alias("doc_id"), "text"))
     kept = groups.where("kept").select(F.col("doc_id").alias("text_id")).distinct()
@@ -52,6 +61,7 @@ def _number_texts(docs: DataFrame) -> DataFrame:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps documents that contain no benchmark item."""
+    _in_small_batches(spark)
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     return docs.where(F.size(find_leaks("text", items)) == 0)
 
@@ -65,6 +75,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' token ids in pieces, each with its place in a training sequence."""
+    _in_small_batches(spark)
     tokenised = docs.select("doc_id", token_ids("text", END_OF_DOCUMENT).alias("ids"))
     return pack(cut_pieces(tokenised))
 
