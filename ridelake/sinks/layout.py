@@ -95,8 +95,7 @@ def compact_partitions(
     date layout, ``["event_date", "batch_id"]`` for the stream's fact table, whose
     batches then keep their ids, so replaying a batch still replaces just that batch.
     ``only`` limits the rewrite to matching partitions (for example batches already
-    committed by the stream). Partitions that would keep their number of files are left as
-    they are. Returns the number of files planned. Rows keep every
+    committed by the stream). Partitions of one file are left as they are. Returns the number of files planned. Rows keep every
     column and stay in their partition; repeated rows are kept.
     """
     cols = [partition] if isinstance(partition, str) else list(partition)
@@ -110,7 +109,7 @@ def compact_partitions(
             F.least(F.col("files"), F.ceil(F.col("bytes") / F.lit(int(target_file_bytes)))),
         ).cast("int").alias("_files"),
         F.col("files").alias("_held"),
-    ).where(F.col("_files") < F.col("_held"))
+    ).where(F.col("_held") > 1)
     planned = stats.agg(F.sum("_files")).first()[0] or 0
     if planned == 0:
         return 0

@@ -64,6 +64,7 @@ def test_schemaless_decode_edges(spark):
 def test_replaying_the_archive_rebuilds_the_fact_rows(spark, data_root, work):
     from oracle import diff, spark_rows
 
+    from ridelake.functions.schema import FACT_COLUMNS
     from ridelake.sources.tables import read_fact_table
     from ridelake.streaming.ingest import ingest_batch, replay_archive
 
@@ -72,8 +73,9 @@ def test_replaying_the_archive_rebuilds_the_fact_rows(spark, data_root, work):
     replay_archive(spark, f"{work}/archive", f"{work}/replayed", f"{work}/replayed_rejects", batch_id=0)
     replay_archive(spark, f"{work}/archive", f"{work}/replayed", f"{work}/replayed_rejects", batch_id=0)
     ingest_batch(messages, f"{work}/direct", f"{work}/direct_rejects", batch_id=0)
-    assert diff(spark_rows(read_fact_table(spark, f"{work}/replayed")),
-                spark_rows(read_fact_table(spark, f"{work}/direct"))) == ""
+    own = [c for c in FACT_COLUMNS if c != "ingested_at"]  # the archive holds no arrival times
+    assert diff(spark_rows(read_fact_table(spark, f"{work}/replayed").select(own)),
+                spark_rows(read_fact_table(spark, f"{work}/direct").select(own))) == ""
     six = ["ride_id", "driver_id", "client_id", "status", "fare_amount", "event_timestamp", "reasons"]
     assert diff(spark_rows(spark.read.parquet(f"{work}/replayed_rejects").select(six)),
                 spark_rows(spark.read.parquet(f"{work}/direct_rejects").select(six))) == ""
