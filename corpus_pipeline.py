@@ -17,7 +17,7 @@ from ridelake.llm.secret_scan import redact, scan_versions
 from ridelake.workspace import materialize, scratch_path
 
 #: Rows that a Python worker gets at once. Texts may be long, and each executor has several workers.
-BATCH_ROWS = 1000
+BATCH_ROWS = 250
 
 
 def _in_small_batches(spark: SparkSession) -> None:
