@@ -38,31 +38,20 @@ def write_archive(messages: DataFrame, path: str, max_lines: int = DEFAULT_MAX_L
 def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every archived line with its file, folder day, 1-based position and exact bytes.
 
-    Files are read whole (the line cap bounds their size) and split on newline bytes
-    in their hex form, so every byte comes back as written, including invalid UTF-8
-    and a byte-order mark at the start of a file, which a line reader would drop.
+    Files are read whole (the line cap bounds their size) and split on newline bytes,
+    so every byte comes back as written, including invalid UTF-8 and a byte-order mark
+    at the start of a file, which a line reader would drop.
     For an archive written by a streaming query, Spark lists files through the sink's
     commit log, so files of batches that never committed are ignored.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path)
-    # Two hex digits per byte, each byte followed by a space: "0A " can then only match
-    # where a byte starts (one position later it would need the space to be "A"), so
-    # splitting on it cuts exactly at newline bytes.
-    spaced = F.regexp_replace(F.hex("content"), "(..)", "$1 ")
-    parts = F.split(spaced, "0A ")
-    complete = F.slice(parts, 1, F.size(parts) - 1)
-    tail = F.element_at(parts, -1)
-    pieces = F.when(F.trim(tail) == F.lit(""), complete).otherwise(F.concat(complete, F.array(tail)))
-    return files.select(
+    # Latin-1 has one character for each byte, so lines can be cut as text and come back as the same bytes.
+    lines = F.split(F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\n\z", ""), "\n")
+    return files.where("length > 0").select(
         F.col("path").alias("file"),
         F.regexp_extract("path", "ingest_day=([^/]+)", 1).alias("ingest_day"),
-        F.posexplode(pieces).alias("pos", "hex_line"),
-    ).select(
-        "file",
-        "ingest_day",
-        (F.col("pos") + 1).alias("line_no"),
-        F.unhex(F.replace(F.col("hex_line"), F.lit(" "), F.lit(""))).alias("line"),
-    )
+        F.posexplode(lines).alias("pos", "text"),
+    ).select("file", "ingest_day", (F.col("pos") + 1).alias("line_no"), F.encode("text", "ISO-8859-1").alias("line"))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators.audits import archive_key_profile, decode_archive_lines
-from ridelake.sinks.archive import archive_day_counts, archive_file_stats, read_archive, write_archive
+from ridelake.sinks.archive import archive_day_counts, archive_file_stats, read_archive, read_archive_lines, write_archive
 
 
 def _archived_line(value) -> bytes:
@@ -79,3 +79,17 @@ def test_replaying_the_archive_rebuilds_the_fact_rows(spark, data_root, work):
     six = ["ride_id", "driver_id", "client_id", "status", "fare_amount", "event_timestamp", "reasons"]
     assert diff(spark_rows(spark.read.parquet(f"{work}/replayed_rejects").select(six)),
                 spark_rows(spark.read.parquet(f"{work}/direct_rejects").select(six))) == ""
+
+
+def test_files_are_cut_into_lines_once(spark, work):
+    # Made-up lines with a byte-order mark, invalid bytes, blank lines and a last line without its end.
+    lines = [b"\xef\xbb\xbf{}", b"", b"\xff\xfe \xc3", b"", b"last"]
+    spark.createDataFrame([(b"\n".join(lines[:4]).decode("latin-1"), 1)], "text string, n int").select(
+        F.encode("text", "ISO-8859-1").cast("string").alias("value"), F.lit("20260301").alias("ingest_day")
+    ).write.partitionBy("ingest_day").text(f"{work}/archive")
+    spark.createDataFrame([("last",)], "value string").write.option("lineSep", " ").text(f"{work}/archive/ingest_day=20260302")
+    back = read_archive_lines(spark, f"{work}/archive")
+    got = [(r.ingest_day, r.line_no, bytes(r.line)) for r in back.orderBy("ingest_day", "line_no").collect()]
+    assert got == [*[("20260301", i + 1, line) for i, line in enumerate(lines[:4])], ("20260302", 1, b"last ")]
+    plan = back._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
