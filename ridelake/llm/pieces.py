@@ -14,7 +14,7 @@ import codecs
 import gc
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain, islice
@@ -31,8 +31,10 @@ VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words of up to this many characters keep their agenda in a list; ``NEVER`` is the rank of what is no piece.
 SHORT_WORD, NEVER = 40, 1 << 60
-#: Texts of about this length are cut into words at once.
-SLICE_CHARACTERS = 1_000_000
+#: Texts of about this length are cut into words at once, and so many rows of an Arrow batch are Python objects at once.
+SLICE_CHARACTERS, SLICE_ROWS = 1_000_000, 500
+#: Words remembered of each kind: with those of a slice they fit a table that Python doubles beyond 699,050 entries.
+WORDS = 550_000
 #: Ways to cut a text: at white space, and also between letters and other characters.
 SPACED = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
 LETTERS = re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:(?!{SPACE})[\W\d_¹²³])+)|{SPACE}+")
@@ -62,8 +64,8 @@ class PieceVocabulary:
         )
         self.skipped = {lead: len(own.encode(lead)) for lead in ("", "a", "\n")}
         self.written = [self._written(i) for i in every]
-        self.words = Remembered(self._checked)
-        self.known = Remembered(self._joined)
+        self.words = Remembered(self._checked, WORDS)
+        self.known = Remembered(self._joined, WORDS)
 
     def _written(self, i: int) -> bytes:
         own = self.library
@@ -158,30 +160,60 @@ def loaded(path: str) -> PieceVocabulary:
     return PieceVocabulary(path)
 
 
+def by_slices(convert: Callable[[list], pa.Array], rows: pa.Array) -> pa.Array:
+    """What ``convert`` makes of the rows, a limited number at a time, however long the batch is."""
+    return pa.concat_arrays([convert(rows.slice(at, SLICE_ROWS).to_pylist()) for at in range(0, max(len(rows), 1), SLICE_ROWS)])
+
+
+def _id_lists(ids: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+
+def _encoded(own: PieceVocabulary, texts: pa.Array, finish: Callable[[list[np.ndarray]], pa.Array]) -> pa.Array:
+    gc.disable()  # nothing here forms cycles, and each collection would go through all words remembered
+    try:
+        return by_slices(lambda part: finish(list(own.encode([text or "" for text in part]))), texts)
+    finally:
+        gc.enable()
+
+
 def piece_ids(text: Column | str, vocabulary: str = VOCABULARY, folder: str | None = None) -> Column:
     """The token ids of each text, without ids for its begin and end; a null or empty text has none."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        own = loaded(tokenizer_file(vocabulary, folder))
-        gc.disable()  # nothing here forms cycles, and each collection would go through all words remembered
-        try:
-            ids = list(own.encode([text or "" for text in texts.to_pylist()]))
-        finally:
-            gc.enable()
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        return _encoded(loaded(tokenizer_file(vocabulary, folder)), texts, _id_lists)
 
     return encode.asNondeterministic()(text)  # or Spark would encode again for each use of the ids
 
 
+def piece_ids_and_text(text: Column | str, vocabulary: str = VOCABULARY, folder: str | None = None) -> Column:
+    """``ids`` as from ``piece_ids`` and ``text``, what they decode to.
+
+    One pass of one Python worker does both. With two, each would come to remember the words of the vocabulary.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        own = loaded(tokenizer_file(vocabulary, folder))
+
+        def both(ids: list[np.ndarray]) -> pa.Array:
+            decoded = pa.array([own.decode(i.tolist()) for i in ids], pa.string())
+            return pa.StructArray.from_arrays([_id_lists(ids), decoded], ["ids", "text"])
+
+        return _encoded(own, texts, both)
+
+    return encode_and_decode.asNondeterministic()(text)
+
+
 def piece_text(ids: Column | str, vocabulary: str = VOCABULARY, folder: str | None = None) -> Column:
     """The text that each list of token ids stands for; a null list gives an empty text."""
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         own = loaded(tokenizer_file(vocabulary, folder))
-        return pa.array([own.decode(ids.as_py() or []) for ids in lists], pa.string())
+        return by_slices(lambda part: pa.array([own.decode(ids or []) for ids in part], pa.string()), lists)
 
     return decode(ids)
 
@@ -189,10 +221,10 @@ def piece_text(ids: Column | str, vocabulary: str = VOCABULARY, folder: str | No
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text decoded from them."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    encoded = documents.select("doc_id", piece_ids("text").alias("ids"))
+    encoded = documents.select("doc_id", piece_ids_and_text("text").alias("own")).select("doc_id", "own.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(piece_text("ids"), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
