@@ -9,7 +9,7 @@ import pytest
 from oracle import plan_text
 from pyspark.sql import functions as F
 
-from ridelake.functions.codec import decode_payload, is_valid_utf8, json_encode
+from ridelake.functions.codec import decode_payload, is_valid_utf8, json_encode, parsed_object
 from ridelake.functions.dates import event_date
 from ridelake.functions.schema import RIDE_FIELDS, RIDE_SCHEMA
 from ridelake.operators.parsing import decode_rides, filter_positive_fare, parse_and_clean, parse_events
@@ -61,6 +61,19 @@ def test_permissive_parsing(spark):
         assert (i in kept) == passes, value
 
 
+def test_usual_messages_are_parsed_straight(spark):
+    # Messages made up for the test: the first three are usual ones, the others need the general parser.
+    usual = ["{" + GOOD + "}", '{"driver_id": 7, "ride_id": "a,}b"}', '{"fare_amount": -5.5, "fare_amount": 16777219.5}']
+    others = ['{"ride_id": 1.50}', '{"fare_amount": -0.0}', '{"ride_id": "a"}{}', '{"driver_id": 7.0}', '{"status": "a\\nb"}', "{}"]
+    df = _messages(spark, usual + others).withColumn("parsed", parsed_object("value"))
+    assert {r.value for r in df.where("parsed.usual is not null").collect()} == set(usual)
+    rides = {r.value: r for r in parse_events(df, keep=["value"]).collect()}
+    assert (rides[usual[1]].ride_id, rides[usual[1]].driver_id) == ("a,}b", 7)
+    assert rides[usual[2]].fare_amount == 16777220.0
+    assert [rides[v].ride_id for v in others] == ["1.50", None, None, None, None, None]
+    assert rides[others[4]].status == "a\nb"
+
+
 def test_nan_fare_passes_cleaning(spark):
     rows = parse_events(_messages(spark, ["{" + GOOD + ', "fare_amount": NaN}'])).collect()
     assert math.isnan(rows[0].fare_amount)
