@@ -43,6 +43,9 @@ def _write_file(folder: str, name: str, rows: list[tuple[int, bytes]]) -> None:
         }
     )
     pq.write_table(table, f"{local}/{name}.parquet")
+    # Streams read files by age, which is the same for files written in one millisecond.
+    written = (T0 + dt.timedelta(minutes=rows[0][0])).timestamp()
+    os.utime(f"{local}/{name}.parquet", (written, written))
 
 
 @pytest.fixture()
